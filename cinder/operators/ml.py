@@ -69,7 +69,7 @@ def fit_classifier(train: DataFrame, kind: str, label: str, features: Sequence[s
     Labels are indexed to 0..k-1 for the fit; ``predict`` maps predictions back
     to label values, so a prediction is always a label seen in training.
     """
-    indexer = StringIndexer(inputCol=label, outputCol="_label_index", stringOrderType="alphabetAsc")
+    indexer = StringIndexer(inputCol=label, outputCol="_label_index", stringOrderType="frequencyDesc")
     estimator = _classifier(kind, seed).setLabelCol("_label_index").setFeaturesCol("_features") \
         .setPredictionCol("_prediction_index")
     stages = [indexer, VectorAssembler(inputCols=list(features), outputCol="_features"), estimator]
