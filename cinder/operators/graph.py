@@ -93,8 +93,13 @@ def degree_kinds(edges: DataFrame) -> DataFrame:
 def top_degrees(kinds: DataFrame, k: int = 5) -> DataFrame:
     """``kind, rank, id, degree``: the ``k`` largest degrees of each kind, ties by id.
 
-    Each kind is a separate distributed top-k, so no task holds a whole kind.
+    The degree table (one row per id and kind) is checkpointed once, so the
+    edges are scanned once; each kind is then a separate distributed top-k,
+    so no task holds a whole kind.
     """
+    from cinder.session import materialize
+
+    kinds = materialize(kinds)
     parts = []
     for kind in ("in", "out", "all"):
         best = top_k(kinds.filter(F.col("kind") == kind), k, [F.col("degree").desc(), F.col("id").asc()])

@@ -92,6 +92,21 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
         .agg(F.count(F.lit(1)).alias("n"))
 
 
+def per_class_metrics(cm: DataFrame) -> DataFrame:
+    """``label, precision, recall, f1, support`` for every class that occurs as a label."""
+    actual = cm.groupBy(F.col("label").alias("c")).agg(
+        F.sum("n").alias("support"),
+        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"))
+    predicted = cm.groupBy(F.col("prediction").alias("c")).agg(F.sum("n").alias("predicted"))
+    per = actual.join(predicted, "c", "left").fillna(0, ["predicted"])
+    p = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
+    r = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
+    per = per.select(F.col("c").alias("label"), p.alias("precision"), r.alias("recall"), "support")
+    f1 = F.when(F.col("precision") + F.col("recall") > 0,
+                2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(0.0)
+    return per.select("label", "precision", "recall", f1.alias("f1"), "support")
+
+
 def metrics_from_confusion(cm: DataFrame) -> DataFrame:
     """One row: accuracy, weighted precision, recall and F1 over the label classes.
 
@@ -125,6 +140,7 @@ def classification_report(scored: DataFrame, title: str = "") -> dict:
     print(f"== {title} precision {report.get('weighted_precision')} recall {report.get('weighted_recall')} "
           f"accuracy {report.get('accuracy')}")
     cm.orderBy("label", "prediction").show(20, truncate=False)
+    per_class_metrics(cm).orderBy("label").show(20, truncate=False)
     return report
 
 

@@ -94,3 +94,10 @@ def test_nearest_centre_ties_go_low(spark):
     points = spark.createDataFrame([(1, [5.0]), (2, [0.0])], "encounter_id long, features array<double>")
     got = {r.encounter_id: (r.cluster, r.distance) for r in ml.assign_nearest(points, [[0.0], [10.0], [0.0]]).collect()}
     assert got == {1: (0, 25.0), 2: (0, 0.0)}
+
+
+def test_per_class_metrics_small_case(spark):
+    scored = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (0.0, 1.0), (1.0, 1.0)], "label double, prediction double")
+    got = {r.label: (round(r.precision, 9), round(r.recall, 9), round(r.f1, 9), r.support)
+           for r in ml.per_class_metrics(ml.confusion_matrix(scored)).collect()}
+    assert got == {0.0: (1.0, round(2 / 3, 9), 0.8, 3), 1.0: (0.5, 1.0, round(2 / 3, 9), 1)}
