@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinder.operators.relational import top_k
+from cinder.session import materialize
 
 
 @dataclass(frozen=True)
@@ -97,8 +98,6 @@ def top_degrees(kinds: DataFrame, k: int = 5) -> DataFrame:
     edges are scanned once; each kind is then a separate distributed top-k,
     so no task holds a whole kind.
     """
-    from cinder.session import materialize
-
     kinds = materialize(kinds)
     parts = []
     for kind in ("in", "out", "all"):
@@ -147,9 +146,10 @@ def transition_weights(edges: DataFrame) -> DataFrame:
 def reciprocal_pairs(edges: DataFrame) -> DataFrame:
     """``a, b, matches``: ordered pairs with edges both ways; matches = n(a->b) * n(b->a).
 
-    A self-loop pairs with itself, giving n(a->a) squared.
+    A self-loop pairs with itself, giving n(a->a) squared. The collapsed
+    edges are checkpointed once, since both sides of the join read them.
     """
-    return _reciprocal_counts(collapse_edges(edges))
+    return _reciprocal_counts(materialize(collapse_edges(edges)))
 
 
 def _reciprocal_counts(collapsed: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def three_cycles(edges: DataFrame) -> DataFrame:
     O(m^1.5) even around hub vertices. Cycles with repeated vertices need a
     self-loop and are built from reciprocal pairs.
     """
-    c = collapse_edges(edges)
+    c = materialize(collapse_edges(edges))
     ranks = _ranked(_undirected_pairs(c))
     r = ranks.select(F.col("id").alias("_rid"), F.struct("deg", "id").alias("_rank"))
     plain = c.filter(F.col("src") != F.col("dst"))
@@ -225,14 +225,14 @@ def triangle_counts(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     about sqrt(2m) out-neighbours and every triangle is found exactly once.
     Every vertex is returned, 0 when it is in no triangle.
     """
-    pairs = _undirected_pairs(collapse_edges(edges))
+    pairs = materialize(_undirected_pairs(collapse_edges(edges)))
     ranks = _ranked(pairs).select(F.col("id").alias("_rid"), F.struct("deg", "id").alias("_rank"))
     ranked = (pairs.join(ranks.withColumnRenamed("_rank", "_ru"), F.col("u") == F.col("_rid")).drop("_rid")
               .join(ranks.withColumnRenamed("_rank", "_rv"), F.col("v") == F.col("_rid")).drop("_rid"))
-    oriented = ranked.select(
+    oriented = materialize(ranked.select(
         F.when(F.col("_ru") < F.col("_rv"), F.col("u")).otherwise(F.col("v")).alias("lo"),
         F.when(F.col("_ru") < F.col("_rv"), F.col("v")).otherwise(F.col("u")).alias("hi"),
-        F.greatest("_ru", "_rv").alias("_rhi"))
+        F.greatest("_ru", "_rv").alias("_rhi")))
     first = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("y"), F.col("_rhi").alias("_ry"))
     second = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("z"), F.col("_rhi").alias("_rz"))
     wedges = first.join(second, "x").filter(F.col("_ry") < F.col("_rz"))

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library is written for: adaptive execution (runtime
 # broadcast decisions based on measured sizes, skew-join splitting, partition
-# coalescing), UTC session time and a modest default shuffle width.
+# coalescing), UTC session time, and removal of checkpoint files once the
+# loop round that wrote them is no longer referenced.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
