@@ -329,3 +329,43 @@ def analyse_station_graph(spark: SparkSession, stations_csv: str, trips_csv: str
     ranks = I.pagerank(ids, edges)
     labels = I.label_propagation(ids, edges, 5)
     return triangles.join(ranks, "id").join(labels, "id").select("id", "triangles", "rank", "label")
+
+
+def trip_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per trip id: the delivery with the latest ``ingested_at``.
+
+    Re-delivered trips carry corrected durations and end times; exact copies
+    share ``ingested_at`` and collapse. A single partial-aggregating shuffle
+    on ``trip_id`` keeps the newest version of each trip.
+    """
+    trips = load_table(spark, folder, "trips")
+    rest = [c for c in trips.columns if c not in ("trip_id", "ingested_at")]
+    newest = trips.groupBy("trip_id").agg(F.max(F.struct("ingested_at", *rest)).alias("_v"))
+    return newest.select(*[F.col("trip_id") if c == "trip_id" else F.col(f"_v.{c}").alias(c)
+                           for c in trips.columns])
+
+
+def station_current_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per station name with the attributes of its latest installation."""
+    return station_vertices(load_table(spark, folder, "stations"))
+
+
+def subscriber_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per subscriber type, with case and surrounding spaces normalised (null kept)."""
+    trips = load_table(spark, folder, "trips")
+    kind = F.lower(F.regexp_replace(F.col("subscriber_type"), r"^\s+|\s+$", ""))
+    return trips.groupBy(kind.alias("subscriber_type")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+TRIP_LATEST_VERSION_SQL = """
+SELECT trip_id, duration, start_date, start_station, start_terminal, end_date, end_station, end_terminal,
+       bike_id, subscriber_type, zip_code, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY ingested_at DESC) AS rn FROM trips) WHERE rn = 1
+"""
+STATION_CURRENT_ROWS_SQL = "WITH " + _CURRENT + """
+SELECT name AS id, station_id, dockcount, landmark, lat, long, installation FROM cur
+"""
+SUBSCRIBER_TYPE_COUNTS_SQL = """
+SELECT lower(regexp_replace(subscriber_type, '^\\s+|\\s+$', '', 'g')) AS subscriber_type, count(*)::BIGINT AS trips
+FROM trips GROUP BY 1
+"""
