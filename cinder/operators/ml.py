@@ -208,9 +208,9 @@ def first_distinct_points(points: DataFrame, key: str, k: int, features: str = "
 
 def assign_nearest(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
     """Add ``cluster`` and ``distance`` (squared Euclidean) of the nearest centre, ties to the lower index."""
-    best = nearest(F.col(features), centers)
-    return points.withColumn("_best", best).withColumn("cluster", F.col("_best.cluster").cast("int")) \
-        .withColumn("distance", F.col("_best.distance")).drop("_best")
+    best = points.select("*", nearest(features, centers).alias("_best"))
+    return best.select(*[F.col(c) for c in points.columns], F.col("_best.cluster").cast("int").alias("cluster"),
+                       F.col("_best.distance").alias("distance"))
 
 
 def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: float = 0.001,
