@@ -15,7 +15,7 @@ from cinder.operators import relational as R
 from cinder.sources.lines import drop_header, parse_delimited
 from cinder.sources.tables import load_table
 
-# Parameter values of the original tournament program.
+# Default lookups of the tournament report: a year, team, host, coach and stadium.
 DEFAULT_YEAR = 2006
 DEFAULT_TEAM = "Italy"
 DEFAULT_HOST = "Brazil"

@@ -18,6 +18,7 @@ def new_folder() -> str:
 def test_malformed_rows_drop_the_same_for_every_projection(spark):
     folder = new_folder()
     path = os.path.join(folder, "x.csv")
+    # Made-up rows for the test: one good row, one too short and one too long.
     with open(path, "w") as f:
         f.write("a,b,c\n1,2,3\n4,5\n6,7,8,9\n")
     df = read_csv_strict(spark, path)
