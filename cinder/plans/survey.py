@@ -38,11 +38,12 @@ def union_sorted(survey: DataFrame, first: int = 5, second: int = 10) -> DataFra
     """
     most = max(first, second)
     top = R.top_k(survey, most, row_order())
+    # At most ``most`` rows reach this window.
     ranked = top.withColumn("_rn", F.row_number().over(Window.orderBy(*row_order())))
     keep = ["submitted_at", "age", "gender", "country", "state", "treatment"]
-    a = ranked.filter(F.col("_rn") <= first).select(F.lit(first).alias("part"), *keep)
-    b = ranked.filter(F.col("_rn") <= second).select(F.lit(second).alias("part"), *keep)
-    return R.union_all(a, b).orderBy(F.col("country").asc_nulls_first())
+    parts = F.filter(F.array(F.lit(first), F.lit(second)), lambda p: F.col("_rn") <= p)
+    stacked = ranked.select(F.explode(parts).alias("part"), *keep)
+    return stacked.orderBy(F.col("country").asc_nulls_first())
 
 
 def repeated_countries(survey: DataFrame) -> DataFrame:
