@@ -3,19 +3,26 @@
 Each round is a join against the (collapsed) edges plus an aggregate. The
 state of every round is written with a reliable checkpoint to the session's
 checkpoint folder, so plans stay flat across rounds and a lost executor only
-costs the current round. Only scalars (an emptiness check, a sum) reach the
-driver between rounds.
+costs the current round. Only scalars reach the driver between rounds; they
+are observed while the checkpoint is written, so a round is a single job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinder.operators.graph import collapse_edges
 from cinder.session import materialize
 
 
+def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and return it with aggregate ``metrics`` computed in the same job."""
+    observation = Observation()
+    saved = materialize(df.observe(observation, *[m.alias(name) for name, m in metrics.items()]))
+    return saved, observation.get
+
+
 def adjacency(edges: DataFrame, reverse: bool = False) -> DataFrame:
     """Distinct directed neighbour pairs ``src, dst`` (reversed when asked)."""
     pairs = edges.select("src", "dst")
@@ -40,8 +47,8 @@ def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> D
         step = (frontier.join(adj, frontier["id"] == adj["src"])
                 .select("origin", F.col("dst").alias("id")).distinct()
                 .join(visited.select("origin", "id"), ["origin", "id"], "left_anti"))
-        step = materialize(step)
-        if step.isEmpty():
+        step, seen = materialize_observed(step, n=F.count(F.lit(1)))
+        if not seen["n"]:
             break
         visited = materialize(visited.unionByName(step.withColumn("hops", F.lit(level))))
         frontier = step
@@ -83,24 +90,30 @@ def shortest_paths(edges: DataFrame, start: str, goals: DataFrame, max_hops: int
     """
     spark = edges.sparkSession
     adj = adjacency(edges)
-    goal_ids = goals.select("id").distinct()
-    origin = spark.createDataFrame([(start,)], "id string")
-    levels = [materialize(origin)]
-    seen = levels[0]
-    found = origin.join(goal_ids, "id", "left_semi")
+    empty = "from_id string, to_id string, hops int, path array<string>"
+    marks = materialize(goals.select("id").distinct().withColumn("_goal", F.lit(True)))
+
+    def marked(ids: DataFrame) -> tuple[DataFrame, dict]:
+        level = ids.join(marks, "id", "left").select("id", F.coalesce("_goal", F.lit(False)).alias("_goal"))
+        return materialize_observed(level, n=F.count(F.lit(1)), goals=F.sum(F.col("_goal").cast("int")))
+
+    first, counts = marked(spark.createDataFrame([(start,)], "id string"))
+    levels = [first]
+    seen = first.select("id")
     depth = 0
-    while found.isEmpty():
+    while not counts["goals"]:
         if depth >= max_hops:
-            return spark.createDataFrame([], "from_id string, to_id string, hops int, path array<string>")
+            return spark.createDataFrame([], empty)
         depth += 1
         nxt = (levels[-1].join(adj, levels[-1]["id"] == adj["src"]).select(F.col("dst").alias("id"))
                .distinct().join(seen, "id", "left_anti"))
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
-            return spark.createDataFrame([], "from_id string, to_id string, hops int, path array<string>")
+        nxt, counts = marked(nxt)
+        if not counts["n"]:
+            return spark.createDataFrame([], empty)
         levels.append(nxt)
-        seen = materialize(seen.unionByName(nxt))
-        found = nxt.join(goal_ids, "id", "left_semi")
+        seen = materialize(seen.unionByName(nxt.select("id")))
+    found = levels[-1].filter("_goal").select("id")
+    levels = [lv.select("id") for lv in levels]
     # Backward sweep: useful[k] = vertices of level k with an edge into useful[k + 1].
     useful = [None] * (depth + 1)
     useful[depth] = materialize(found)
@@ -133,19 +146,19 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol:
     outs = c.groupBy(F.col("src").alias("_s")).agg(F.sum("n").alias("_out"))
     shares = materialize(c.join(outs, c["src"] == outs["_s"]).select(
         "src", "dst", (F.col("n").cast("double") / F.col("_out").cast("double")).alias("share")))
-    state = materialize(vertex_ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")))
+    sending = F.sum((F.col("delta") > tol).cast("int"))
+    state, seen = materialize_observed(
+        vertex_ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")), senders=sending)
     damping = 1.0 - reset
     rounds = 0
-    while max_iter is None or rounds < max_iter:
-        senders = state.filter(F.col("delta") > tol)
-        if senders.isEmpty():
-            break
+    while (max_iter is None or rounds < max_iter) and seen["senders"]:
         rounds += 1
+        senders = state.filter(F.col("delta") > tol)
         received = (senders.join(shares, senders["id"] == shares["src"])
                     .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("delta") * F.col("share")).alias("_in")))
         new_delta = F.coalesce(F.col("_in") * F.lit(damping), F.lit(0.0))
-        state = materialize(state.join(received, "id", "left").select(
-            "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")))
+        state, seen = materialize_observed(state.join(received, "id", "left").select(
+            "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")), senders=sending)
     totals = state.agg(F.count(F.lit(1)).alias("v"), F.sum("rank").alias("s")).first()
     if not totals or not totals["v"]:
         return state.select("id", "rank")

@@ -322,9 +322,12 @@ def report_from_exports(spark: SparkSession, editions_csv: str, matches_csv: str
     from cinder.sources.csv import read_csv_strict
     from cinder.sources.lines import read_lines
 
-    editions = read_csv_strict(spark, editions_csv)
-    matches = read_csv_strict(spark, matches_csv)
-    squads = read_csv_strict(spark, squads_csv)
+    from cinder.session import materialize
+
+    # Parsed once: about twenty queries read these three tables.
+    editions = materialize(read_csv_strict(spark, editions_csv))
+    matches = materialize(read_csv_strict(spark, matches_csv))
+    squads = materialize(read_csv_strict(spark, squads_csv))
     if show_rows:
         for df in (editions, matches, squads):
             df.printSchema()

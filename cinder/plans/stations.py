@@ -293,7 +293,10 @@ def build_station_graph(spark: SparkSession, stations_csv: str, trips_csv: str,
     """
     from cinder.sources.csv import write_csv
 
+    from cinder.sources.tables import cached
+
     stations, trips = read_exports(spark, stations_csv, trips_csv)
+    stations, trips = cached(stations), cached(trips)
     graph = export_graph(spark, stations, trips).persist()
     try:
         write_csv(graph.vertices, f"{output}/vertices")
@@ -302,6 +305,8 @@ def build_station_graph(spark: SparkSession, stations_csv: str, trips_csv: str,
                   graph.edges.count(), trips.distinct().count())
     finally:
         graph.unpersist()
+        stations.unpersist()
+        trips.unpersist()
     return spark.createDataFrame([counts], "station_rows bigint, distinct_station_rows bigint, vertices bigint, "
                                            "edges bigint, distinct_edges bigint")
 
@@ -317,7 +322,8 @@ def analyse_station_graph(spark: SparkSession, stations_csv: str, trips_csv: str
     from cinder.sources.csv import write_csv
 
     stations, trips = read_exports(spark, stations_csv, trips_csv)
-    graph = export_graph(spark, stations, trips)
+    # Parsed once: the saved folders and every algorithm read the same rows.
+    graph = export_graph(spark, materialize(stations), materialize(trips))
     write_csv(graph.vertices, f"{output}/vertices")
     write_csv(graph.edges, f"{output}/edges")
     ids = materialize(graph.vertices.select("id"))
