@@ -59,3 +59,13 @@ def test_render_delimited_writes_null_as_nothing(spark):
 def test_pipe_separator_is_literal(spark):
     lines = spark.createDataFrame([("a|b|c",)], "value string")
     assert tuple(parse_delimited(lines, {"m": 1}, sep="|").first()) == ("b",)
+
+
+def test_sql_over_views_with_quoted_names(spark):
+    from cinder.sources.tables import sql_over_views
+
+    matches = spark.createDataFrame([("A", "Final"), ("B", "Group 1"), ("A", "Final")],
+                                    "`Home Team Name` string, `Stage-Name` string")
+    out = sql_over_views(spark, "SELECT `home team name` AS team, count(*) AS n FROM m "
+                                "WHERE `Stage-Name` = 'Final' GROUP BY 1", m=matches)
+    assert [tuple(r) for r in out.collect()] == [("A", 2)]

@@ -114,3 +114,12 @@ def test_secondary_sort_keeps_repeats(spark):
     df = spark.createDataFrame([("x", "p", "b"), ("x", "p", "a"), ("x", "p", "a"), ("y", "q", "Z")], "k1 string, k2 string, v string")
     got = {(r.k1, r.k2): r.values for r in secondary_sort(df, ["k1", "k2"], "v").collect()}
     assert got == {("x", "p"): ["a", "a", "b"], ("y", "q"): ["Z"]}
+
+
+def test_squared_distance_between_array_columns(spark):
+    from cinder.functions.vectors import squared_distance, squared_distance_columns
+
+    df = spark.createDataFrame([([1.0, 2.0, 3.0], [0.0, 4.0, 3.5])], "a array<double>, b array<double>")
+    row = df.select(squared_distance_columns(F.col("a"), F.col("b"), 3).alias("d"),
+                    squared_distance("a", [0.0, 4.0, 3.5]).alias("e")).first()
+    assert row.d == row.e == 1.0 + 4.0 + 0.25
