@@ -157,74 +157,92 @@ def _s(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edition_of_year_query(spark, folder):
+    """Host country and winner of every edition held in ``year`` (reads ``cup_editions``)."""
     return editions_of_year(_e(spark, folder))
 
 
 def team_wins_query(spark, folder):
+    """Editions won by ``team`` with the other three places, by year (reads ``cup_editions``)."""
     return team_wins(_e(spark, folder))
 
 
 def large_editions_query(spark, folder):
+    """Editions with more than ``above`` qualified teams (reads ``cup_editions``)."""
     return large_editions(_e(spark, folder))
 
 
 def host_fourth_query(spark, folder):
+    """Editions whose host country finished fourth, by year (reads ``cup_editions``)."""
     return host_fourth(_e(spark, folder))
 
 
 def most_matches_query(spark, folder):
+    """Editions with the most matches played; every tie is kept (reads ``cup_editions``)."""
     return most_matches(_e(spark, folder))
 
 
 def busy_editions_query(spark, folder):
+    """Editions with more than ``above`` matches played (reads ``cup_editions``)."""
     return busy_editions(_e(spark, folder))
 
 
 def winners_by_country_query(spark, folder):
+    """Each edition's winner with host country and year, ordered by host country (reads ``cup_editions``)."""
     return winners_by_country(_e(spark, folder))
 
 
 def host_editions_query(spark, folder):
+    """Qualified teams and matches played of every edition hosted by ``host``, by year (reads ``cup_editions``)."""
     return host_editions(_e(spark, folder))
 
 
 def matches_per_city_query(spark, folder):
+    """Match rows per city (exact text); n counts rows with a city (reads ``cup_matches``)."""
     return matches_per_city(_m(spark, folder))
 
 
 def wins_by_winner_attendance_query(spark, folder):
+    """Edition counts per (winner, attendance text); n counts rows with a winner (reads ``cup_editions``)."""
     return wins_by_winner_attendance(_e(spark, folder))
 
 
 def final_of_year_query(spark, folder):
+    """Final matches of ``year``; all columns, repeated rows kept (reads ``cup_matches``)."""
     return final_of_year(_m(spark, folder))
 
 
 def coach_lineups_query(spark, folder):
+    """Every squad row of matches led by ``coach`` (reads ``cup_squads``)."""
     return coach_lineups(_s(spark, folder))
 
 
 def stadium_match_count_query(spark, folder):
+    """One row: match rows at ``stadium`` (in ``year`` when given); 0 when none (reads ``cup_matches``)."""
     return stadium_match_count(_m(spark, folder))
 
 
 def matches_per_stadium_query(spark, folder):
+    """Match rows per stadium (exact text) (reads ``cup_matches``)."""
     return matches_per_stadium(_m(spark, folder))
 
 
 def hosts_by_year_query(spark, folder):
+    """Edition counts per (host country, year); n counts rows with a country (reads ``cup_editions``)."""
     return hosts_by_year(_e(spark, folder))
 
 
 def goalkeepers_query(spark, folder):
+    """Players listed with position exactly 'GK' (reads ``cup_squads``)."""
     return goalkeepers(_s(spark, folder))
 
 
 def home_team_stages_query(spark, folder):
+    """Distinct (home team, stage, year) (reads ``cup_matches``)."""
     return home_team_stages(_m(spark, folder))
 
 
 def away_team_stages_query(spark, folder):
+    """Distinct (away team, stage, year) (reads ``cup_matches``)."""
     return away_team_stages(_m(spark, folder))
 
 

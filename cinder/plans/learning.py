@@ -57,27 +57,33 @@ def _people(spark, folder):
 
 
 def split_query(spark: SparkSession, folder: str) -> DataFrame:
+    """``person_id, side``: one row per distinct person id (reads ``census_people``)."""
     return census_sides(_people(spark, folder))
 
 
 def tree_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Decision-tree age classes (Gini, depth 5, 32 bins) scored on a held-out 15% of person ids."""
     return age_classifier(_people(spark, folder), "decision_tree", 0.15)
 
 
 def naive_bayes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Multinomial naive Bayes age classes (smoothing 1) scored on a held-out 15% of person ids."""
     return age_classifier(_people(spark, folder), "naive_bayes", 0.15)
 
 
 def forest_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest age classes (20 trees, depth 5) scored on a held-out 40% of person ids."""
     return age_classifier(_people(spark, folder), "random_forest", 0.40)
 
 
 def income_confusion_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion matrix of the high-education rule against the high-income label, true labels first."""
     cm = ml.confusion_matrix(income_scores(_people(spark, folder)))
     return cm.select(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"), "n")
 
 
 def classifier_metrics_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and weighted precision, recall and F1 of the high-education rule."""
     return ml.metrics_from_confusion(ml.confusion_matrix(income_scores(_people(spark, folder))))
 
 
@@ -90,15 +96,18 @@ def car_regression(cars: DataFrame, report: bool = True) -> DataFrame:
 
 
 def car_regression_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic-net fit of symboling from length, width and height: ``term, coefficient``."""
     return car_regression(load_table(spark, folder, "car_specs"))
 
 
 def car_logistic_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Binary elastic-net logistic fit of the four-door label: ``term, coefficient``."""
     _, rows = ml.logistic_regression(load_table(spark, folder, "car_specs"), four_door_label(), CAR_FEATURES)
     return rows
 
 
 def car_multinomial_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-class softmax fit of the four-door label: ``class, term, coefficient``."""
     _, rows = ml.logistic_regression(load_table(spark, folder, "car_specs"), four_door_label(), CAR_FEATURES,
                                      family="multinomial")
     return rows
@@ -131,19 +140,23 @@ def lloyd_centres(stays: DataFrame, k: int = 10, tol: float = 0.001, max_iter: i
     return ml.centre_rows(stays.sparkSession, ml.lloyd_kmeans(points, start, tol, max_iter))
 
 
-def feature_vectors_query(spark, folder):
+def feature_vectors_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The five admission and stay measures of each stay as ``array<double>``."""
     return hospital_vectors(load_table(spark, folder, "hospital_stays"))
 
 
-def kmeans_query(spark, folder):
+def kmeans_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Two k-means clusters of hospital stays (seed 1, at most 20 rounds)."""
     return hospital_clusters(load_table(spark, folder, "hospital_stays"))
 
 
-def nearest_centre_query(spark, folder):
+def nearest_centre_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest of the first ten distinct stay vectors for every stay, with the squared distance."""
     return nearest_start_centre(load_table(spark, folder, "hospital_stays"))
 
 
-def lloyd_query(spark, folder):
+def lloyd_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lloyd's k-means from the first ten distinct stay vectors: final centres by dimension."""
     return lloyd_centres(load_table(spark, folder, "hospital_stays"))
 
 

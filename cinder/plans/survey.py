@@ -96,30 +96,37 @@ def copy_survey_csv(spark: SparkSession, source: str, target: str | None = None)
 
 
 def union_sorted_query(spark, folder):
+    """The first ``first`` and first ``second`` rows stacked (repeats kept), by country (reads ``survey_responses``)."""
     return union_sorted(_survey(spark, folder))
 
 
 def repeated_countries_query(spark, folder):
+    """Countries in more than one row, with their row counts (reads ``survey_responses``)."""
     return repeated_countries(_survey(spark, folder))
 
 
 def count_by_treatment_query(spark, folder):
+    """Rows with a country per treatment answer (a null answer is its own group) (reads ``survey_responses``)."""
     return count_by_treatment(_survey(spark, folder))
 
 
 def age_max_query(spark, folder):
+    """One row: the largest age read as a number (reads ``survey_responses``)."""
     return age_max(_survey(spark, folder))
 
 
 def age_avg_query(spark, folder):
+    """One row: the mean age read as numbers, outliers included (reads ``survey_responses``)."""
     return age_avg(_survey(spark, folder))
 
 
 def timestamp_join_query(spark, folder):
+    """Pairs of rows with exactly equal submission time text (n rows give n x n pairs) (reads ``survey_responses``)."""
     return timestamp_join(_survey(spark, folder))
 
 
 def thirteenth_row_query(spark, folder):
+    """The ``n``-th row in the all-column order; empty for a shorter table (reads ``survey_responses``)."""
     return thirteenth_row(_survey(spark, folder))
 
 
