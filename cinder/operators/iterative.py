@@ -39,20 +39,29 @@ def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> D
     one hop and removes pairs already visited (anti-join), so every vertex is
     expanded at most once per origin.
     """
-    visited = materialize(seeds.select("origin", "id", F.lit(0).alias("hops")).distinct())
-    frontier = visited.select("origin", "id")
+    # Each level is its own checkpoint; the visited set is their union, so no
+    # round rewrites the pairs found before it.
+    levels = [materialize(seeds.select("origin", "id").distinct())]
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
+        visited = _union(levels)
+        frontier = levels[-1]
         step = (frontier.join(adj, frontier["id"] == adj["src"])
                 .select("origin", F.col("dst").alias("id")).distinct()
-                .join(visited.select("origin", "id"), ["origin", "id"], "left_anti"))
+                .join(visited, ["origin", "id"], "left_anti"))
         step, seen = materialize_observed(step, n=F.count(F.lit(1)))
         if not seen["n"]:
             break
-        visited = materialize(visited.unionByName(step.withColumn("hops", F.lit(level))))
-        frontier = step
-    return visited.select("origin", "id", F.col("hops").cast("int").alias("hops"))
+        levels.append(step)
+    return _union([lv.withColumn("hops", F.lit(i).cast("int")) for i, lv in enumerate(levels)])
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other)
+    return out
 
 
 def hops_to_landmarks(edges: DataFrame, vertex_ids: DataFrame, landmarks: list[str]) -> DataFrame:
@@ -99,19 +108,18 @@ def shortest_paths(edges: DataFrame, start: str, goals: DataFrame, max_hops: int
 
     first, counts = marked(spark.createDataFrame([(start,)], "id string"))
     levels = [first]
-    seen = first.select("id")
     depth = 0
     while not counts["goals"]:
         if depth >= max_hops:
             return spark.createDataFrame([], empty)
         depth += 1
+        seen = _union([lv.select("id") for lv in levels])
         nxt = (levels[-1].join(adj, levels[-1]["id"] == adj["src"]).select(F.col("dst").alias("id"))
                .distinct().join(seen, "id", "left_anti"))
         nxt, counts = marked(nxt)
         if not counts["n"]:
             return spark.createDataFrame([], empty)
         levels.append(nxt)
-        seen = materialize(seen.unionByName(nxt.select("id")))
     found = levels[-1].filter("_goal").select("id")
     levels = [lv.select("id") for lv in levels]
     # Backward sweep: useful[k] = vertices of level k with an edge into useful[k + 1].
