@@ -23,6 +23,18 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return saved, observation.get
 
 
+# Rows of collapsed edges per partition of loop state; a partition of this many
+# small rows stays far below executor memory.
+ROWS_PER_PARTITION = 1 << 20
+
+
+def _width(df: DataFrame, rows: int) -> int:
+    """Partitions for loop state and edges: one per ``ROWS_PER_PARTITION`` edge
+    rows, at most the session's shuffle width."""
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-int(rows or 0) // ROWS_PER_PARTITION)))
+
+
 def adjacency(edges: DataFrame, reverse: bool = False) -> DataFrame:
     """Distinct directed neighbour pairs ``src, dst`` (reversed when asked)."""
     pairs = edges.select("src", "dst")
@@ -150,13 +162,19 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol:
     rank. Finally ranks are scaled to sum to the number of vertices.
     ``max_iter`` caps the rounds when given (``tol=0`` then runs fixed rounds).
     """
-    c = materialize(collapse_edges(edges))
+    # Edges and vertex state are hash-partitioned by vertex once and kept that
+    # way by the checkpoints, so a round shuffles only what each vertex
+    # receives, never the edges or the state.
+    c, size = materialize_observed(collapse_edges(edges), rows=F.count(F.lit(1)))
+    width = _width(edges, size["rows"])
     outs = c.groupBy(F.col("src").alias("_s")).agg(F.sum("n").alias("_out"))
     shares = materialize(c.join(outs, c["src"] == outs["_s"]).select(
-        "src", "dst", (F.col("n").cast("double") / F.col("_out").cast("double")).alias("share")))
+        "src", "dst", (F.col("n").cast("double") / F.col("_out").cast("double")).alias("share"))
+        .repartition(width, "src"))
     sending = F.sum((F.col("delta") > tol).cast("int"))
     state, seen = materialize_observed(
-        vertex_ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")), senders=sending)
+        vertex_ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")).repartition(width, "id"),
+        senders=sending)
     damping = 1.0 - reset
     rounds = 0
     while (max_iter is None or rounds < max_iter) and seen["senders"]:
@@ -183,13 +201,18 @@ def label_propagation(vertex_ids: DataFrame, edges: DataFrame, rounds: int = 5)
     the most votes, ties to the smallest label; a vertex without edges keeps
     its label. Votes are summed with partial aggregates per (vertex, label).
     """
-    c = materialize(collapse_edges(edges))
-    labels = materialize(vertex_ids.select("id", F.col("id").alias("label")))
+    # Labels are partitioned by vertex and the collapsed edges once by each
+    # end, so the label lookups of a round need no shuffle; only the votes move.
+    c, size = materialize_observed(collapse_edges(edges), rows=F.count(F.lit(1)))
+    width = _width(edges, size["rows"])
+    by_src = materialize(c.repartition(width, "src"))
+    by_dst = materialize(c.repartition(width, "dst"))
+    labels = materialize(vertex_ids.select("id", F.col("id").alias("label")).repartition(width, "id"))
     for _ in range(rounds):
         src_label = labels.select(F.col("id").alias("_v"), F.col("label").alias("_l"))
-        to_dst = c.join(src_label, c["src"] == src_label["_v"]).select(
+        to_dst = by_src.join(src_label, by_src["src"] == src_label["_v"]).select(
             F.col("dst").alias("vertex"), F.col("_l").alias("cand"), "n")
-        to_src = c.join(src_label, c["dst"] == src_label["_v"]).select(
+        to_src = by_dst.join(src_label, by_dst["dst"] == src_label["_v"]).select(
             F.col("src").alias("vertex"), F.col("_l").alias("cand"), "n")
         tally = to_dst.unionByName(to_src).groupBy("vertex", "cand").agg(F.sum("n").alias("votes"))
         best = tally.groupBy("vertex").agg(F.min(F.struct((-F.col("votes")).alias("v"), F.col("cand"))).alias("_b"))
