@@ -36,11 +36,13 @@ def _width(df: DataFrame, rows: int) -> int:
 
 
 def adjacency(edges: DataFrame, reverse: bool = False) -> DataFrame:
-    """Distinct directed neighbour pairs ``src, dst`` (reversed when asked)."""
+    """Distinct directed neighbour pairs ``src, dst`` (reversed when asked),
+    hash-partitioned by ``src`` so frontier joins leave the edges in place."""
     pairs = edges.select("src", "dst")
     if reverse:
         pairs = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return materialize(pairs.distinct())
+    distinct, size = materialize_observed(pairs.distinct(), rows=F.count(F.lit(1)))
+    return materialize(distinct.repartition(_width(edges, size["rows"]), "src"))
 
 
 def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -53,14 +55,15 @@ def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> D
     """
     # Each level is its own checkpoint; the visited set is their union, so no
     # round rewrites the pairs found before it.
-    levels = [materialize(seeds.select("origin", "id").distinct())]
+    width = adj.rdd.getNumPartitions()
+    levels = [materialize(seeds.select("origin", "id").distinct().repartition(width, "id"))]
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
         visited = _union(levels)
         frontier = levels[-1]
         step = (frontier.join(adj, frontier["id"] == adj["src"])
-                .select("origin", F.col("dst").alias("id")).distinct()
+                .select("origin", F.col("dst").alias("id")).repartition(width, "id").distinct()
                 .join(visited, ["origin", "id"], "left_anti"))
         step, seen = materialize_observed(step, n=F.count(F.lit(1)))
         if not seen["n"]:
