@@ -29,10 +29,16 @@ ROWS_PER_PARTITION = 1 << 20
 
 
 def _width(df: DataFrame, rows: int) -> int:
-    """Partitions for loop state and edges: one per ``ROWS_PER_PARTITION`` edge
-    rows, at most the session's shuffle width."""
-    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, -(-int(rows or 0) // ROWS_PER_PARTITION)))
+    """Partitions for loop state and edges.
+
+    A graph whose collapsed edges fit in one partition keeps everything in one.
+    Otherwise the width is exactly the session's shuffle width, which the
+    per-round aggregates also use, so state, edges and messages line up and
+    no round reshuffles the state or the edges.
+    """
+    if int(rows or 0) <= ROWS_PER_PARTITION:
+        return 1
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def adjacency(edges: DataFrame, reverse: bool = False) -> DataFrame:
