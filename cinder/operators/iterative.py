@@ -48,7 +48,7 @@ def adjacency(edges: DataFrame, reverse: bool = False) -> DataFrame:
     if reverse:
         pairs = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     distinct, size = materialize_observed(pairs.distinct(), rows=F.count(F.lit(1)))
-    return materialize(distinct.repartition(_width(edges, size["rows"]), "src"))
+    return materialize(distinct.repartition(_width(edges, size["rows"]), "src").sortWithinPartitions("src"))
 
 
 def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -171,18 +171,19 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol:
     rank. Finally ranks are scaled to sum to the number of vertices.
     ``max_iter`` caps the rounds when given (``tol=0`` then runs fixed rounds).
     """
-    # Edges and vertex state are hash-partitioned by vertex once and kept that
-    # way by the checkpoints, so a round shuffles only what each vertex
-    # receives, never the edges or the state.
+    # Edges and vertex state are hash-partitioned (and sorted) by vertex once;
+    # checkpoints keep both properties, so a round shuffles only what each
+    # vertex receives and never re-sorts the edges.
     c, size = materialize_observed(collapse_edges(edges), rows=F.count(F.lit(1)))
     width = _width(edges, size["rows"])
     outs = c.groupBy(F.col("src").alias("_s")).agg(F.sum("n").alias("_out"))
     shares = materialize(c.join(outs, c["src"] == outs["_s"]).select(
         "src", "dst", (F.col("n").cast("double") / F.col("_out").cast("double")).alias("share"))
-        .repartition(width, "src"))
+        .repartition(width, "src").sortWithinPartitions("src"))
     sending = F.sum((F.col("delta") > tol).cast("int"))
     state, seen = materialize_observed(
-        vertex_ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")).repartition(width, "id"),
+        vertex_ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+        .repartition(width, "id").sortWithinPartitions("id"),
         senders=sending)
     damping = 1.0 - reset
     rounds = 0
@@ -214,9 +215,10 @@ def label_propagation(vertex_ids: DataFrame, edges: DataFrame, rounds: int = 5)
     # end, so the label lookups of a round need no shuffle; only the votes move.
     c, size = materialize_observed(collapse_edges(edges), rows=F.count(F.lit(1)))
     width = _width(edges, size["rows"])
-    by_src = materialize(c.repartition(width, "src"))
-    by_dst = materialize(c.repartition(width, "dst"))
-    labels = materialize(vertex_ids.select("id", F.col("id").alias("label")).repartition(width, "id"))
+    by_src = materialize(c.repartition(width, "src").sortWithinPartitions("src"))
+    by_dst = materialize(c.repartition(width, "dst").sortWithinPartitions("dst"))
+    labels = materialize(vertex_ids.select("id", F.col("id").alias("label"))
+                         .repartition(width, "id").sortWithinPartitions("id"))
     for _ in range(rounds):
         src_label = labels.select(F.col("id").alias("_v"), F.col("label").alias("_l"))
         to_dst = by_src.join(src_label, by_src["src"] == src_label["_v"]).select(
