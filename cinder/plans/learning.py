@@ -34,7 +34,7 @@ def age_classifier(people: DataFrame, kind: str, test_fraction: float, seed: int
     """Fit ``kind`` on the training side and score the test side: ``person_id, label, prediction``."""
     train, test = ml.keyed_split(people, "person_id", test_fraction, seed)
     model = ml.fit_classifier(train, kind, "age", CENSUS_FEATURES, seed=MODEL_SEED)
-    scored = ml.predict(model, test, ["person_id"], "age")
+    scored = ml.predict(model, test, ["person_id"], "age").withColumn("person_id", F.col("person_id").cast("bigint"))
     if report:
         ml.classification_report(scored, kind)
     return scored
@@ -123,7 +123,8 @@ def hospital_clusters(stays: DataFrame, report: bool = True) -> DataFrame:
     _, clustered, centres = ml.kmeans(stays, HOSPITAL_FEATURES, k=2, seed=1, max_iter=20)
     if report:
         centres.show()
-    return clustered.select("encounter_id", F.col("cluster").cast("int").alias("cluster"))
+    return clustered.select(F.col("encounter_id").cast("bigint").alias("encounter_id"),
+                            F.col("cluster").cast("int").alias("cluster"))
 
 
 def nearest_start_centre(stays: DataFrame, k: int = 10) -> DataFrame:
