@@ -4,12 +4,12 @@ Each round is a join against the (collapsed) edges plus an aggregate. The
 state of every round is written with a reliable checkpoint to the session's
 checkpoint folder, so plans stay flat across rounds and a lost executor only
 costs the current round. Only scalars reach the driver between rounds; they
-are observed while the checkpoint is written, so a round is a single job.
+are read from the checkpoint just written, so the round is never recomputed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinder.operators.graph import collapse_edges
@@ -17,10 +17,14 @@ from cinder.session import materialize
 
 
 def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and return it with aggregate ``metrics`` computed in the same job."""
-    observation = Observation()
-    saved = materialize(df.observe(observation, *[m.alias(name) for name, m in metrics.items()]))
-    return saved, observation.get
+    """Checkpoint ``df`` and return it with aggregate ``metrics`` read from the checkpoint.
+
+    The metrics are a one-row aggregate over the written checkpoint, a cheap
+    scan that never recomputes ``df``.
+    """
+    saved = materialize(df)
+    row = saved.agg(*[m.alias(name) for name, m in metrics.items()]).first()
+    return saved, row.asDict() if row else {}
 
 
 # Rows of collapsed edges per partition of loop state; a partition of this many
@@ -41,27 +45,29 @@ def _width(df: DataFrame, rows: int) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def adjacency(edges: DataFrame, reverse: bool = False) -> DataFrame:
+def adjacency(edges: DataFrame, reverse: bool = False) -> tuple[DataFrame, int]:
     """Distinct directed neighbour pairs ``src, dst`` (reversed when asked),
-    hash-partitioned by ``src`` so frontier joins leave the edges in place."""
+    hash-partitioned by ``src`` so frontier joins leave the edges in place.
+    Returns the pairs and their partition count."""
     pairs = edges.select("src", "dst")
     if reverse:
         pairs = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     distinct, size = materialize_observed(pairs.distinct(), rows=F.count(F.lit(1)))
-    return materialize(distinct.repartition(_width(edges, size["rows"]), "src").sortWithinPartitions("src"))
+    width = _width(edges, size["rows"])
+    return materialize(distinct.repartition(width, "src").sortWithinPartitions("src")), width
 
 
-def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
+def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None, width: int = 1) -> DataFrame:
     """``origin, id, hops``: fewest hops from each seed to every vertex it reaches.
 
     ``seeds`` has columns ``origin`` and ``id`` (the seed vertex itself); the
     seed is reached with 0 hops. Each round extends the current frontier by
     one hop and removes pairs already visited (anti-join), so every vertex is
-    expanded at most once per origin.
+    expanded at most once per origin. ``width`` is the partition count of
+    ``adj``; frontiers are kept partitioned the same way by vertex.
     """
     # Each level is its own checkpoint; the visited set is their union, so no
     # round rewrites the pairs found before it.
-    width = adj.rdd.getNumPartitions()
     levels = [materialize(seeds.select("origin", "id").distinct().repartition(width, "id"))]
     level = 0
     while max_hops is None or level < max_hops:
@@ -94,7 +100,8 @@ def hops_to_landmarks(edges: DataFrame, vertex_ids: DataFrame, landmarks: list[s
     spark = edges.sparkSession
     wanted = spark.createDataFrame([(x,) for x in landmarks], "id string")
     seeds = wanted.join(vertex_ids.select("id"), "id", "left_semi").select(F.col("id").alias("origin"), "id")
-    found = bfs_hops(adjacency(edges, reverse=True), seeds)
+    adj, width = adjacency(edges, reverse=True)
+    found = bfs_hops(adj, seeds, width=width)
     return found.select("id", F.col("origin").alias("landmark"), "hops")
 
 
@@ -103,7 +110,8 @@ def reachable_from(edges: DataFrame, vertex_ids: DataFrame, starts: list[str]) -
     spark = edges.sparkSession
     wanted = spark.createDataFrame([(x,) for x in starts], "id string")
     seeds = wanted.join(vertex_ids.select("id"), "id", "left_semi").select(F.col("id").alias("origin"), "id")
-    found = bfs_hops(adjacency(edges), seeds)
+    adj, width = adjacency(edges)
+    found = bfs_hops(adj, seeds, width=width)
     return found.select(F.col("origin").alias("start"), "id", "hops")
 
 
@@ -119,7 +127,7 @@ def shortest_paths(edges: DataFrame, start: str, goals: DataFrame, max_hops: int
     row with 0 hops; no goal within reach gives no rows.
     """
     spark = edges.sparkSession
-    adj = adjacency(edges)
+    adj, _ = adjacency(edges)
     empty = "from_id string, to_id string, hops int, path array<string>"
     marks = materialize(goals.select("id").distinct().withColumn("_goal", F.lit(True)))
 
