@@ -144,6 +144,20 @@ def away_team_stages(matches: DataFrame) -> DataFrame:
     return R.key_combinations(matches, ["away_team", "stage", "year"])
 
 
+def goals_by_stage(matches: DataFrame) -> DataFrame:
+    """Per stage: distinct matches, total goals and mean goals per match.
+
+    Rows sharing a ``match_id`` are copies and count once; a match with a
+    missing goal count is left out of the goal figures but still counted.
+    """
+    one = matches.dropDuplicates(["match_id"])
+    goals = F.col("home_goals") + F.col("away_goals")
+    return one.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum(goals).cast("long").alias("goals"),
+        F.avg(goals.cast("double")).alias("goals_per_match"))
+
+
 def _e(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "cup_editions")
 
@@ -236,6 +250,11 @@ def goalkeepers_query(spark, folder):
     return goalkeepers(_s(spark, folder))
 
 
+def goals_by_stage_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, goals and goals per match for each stage (reads ``cup_matches``)."""
+    return goals_by_stage(_m(spark, folder))
+
+
 def home_team_stages_query(spark, folder):
     """Distinct (home team, stage, year) (reads ``cup_matches``)."""
     return home_team_stages(_m(spark, folder))
@@ -352,3 +371,10 @@ def report_from_exports(spark: SparkSession, editions_csv: str, matches_csv: str
     lines = read_lines(spark, editions_csv)
     header = ",".join(editions.columns)
     return report(editions, matches, squads, lines, header, show_rows)
+GOALS_BY_STAGE_SQL = """
+WITH one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY match_id) AS rn
+                            FROM cup_matches) WHERE rn = 1)
+SELECT stage, count(*)::BIGINT AS matches, sum(home_goals + away_goals)::BIGINT AS goals,
+       avg((home_goals + away_goals)::DOUBLE) AS goals_per_match
+FROM one GROUP BY stage
+"""
