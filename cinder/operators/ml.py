@@ -222,7 +222,9 @@ def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: flo
     """
     from pyspark import StorageLevel
 
-    dims = len(centers[0]) if centers else 0
+    if not centers:
+        return []
+    dims = len(centers[0])
     data = points.select(features).filter(F.col(features).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     current = [list(map(float, c)) for c in centers]
     try:

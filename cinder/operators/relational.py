@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 
 from cinder.session import materialize
 
-ColumnLike = str | Column
-
-
-def _cols(cols: Sequence[ColumnLike]) -> list[Column]:
-    return [c if isinstance(c, Column) else F.col(c) for c in cols]
-
-
 def binary_order(cols: Sequence[str]) -> list[Column]:
     """Ascending, nulls first: Spark compares strings by their UTF-8 bytes,
     which is code point order, so upper case sorts before lower case."""

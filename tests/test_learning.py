@@ -101,3 +101,8 @@ def test_per_class_metrics_small_case(spark):
     got = {r.label: (round(r.precision, 9), round(r.recall, 9), round(r.f1, 9), r.support)
            for r in ml.per_class_metrics(ml.confusion_matrix(scored)).collect()}
     assert got == {0.0: (1.0, round(2 / 3, 9), 0.8, 3), 1.0: (0.5, 1.0, round(2 / 3, 9), 1)}
+
+
+def test_lloyd_without_points_has_no_centres(spark):
+    stays = load_table(spark, data_folder("sf0.001"), "hospital_stays").limit(0)
+    assert learning.lloyd_centres(stays).count() == 0
