@@ -84,3 +84,24 @@ def test_busiest_stations_independent_of_layout(spark):
     one = as_bag(top_degrees(degree_kinds(trips)).collect())
     many = as_bag(top_degrees(degree_kinds(trips.repartition(13))).collect())
     assert one == many
+
+
+def test_matrix_times_identity_is_itself(spark):
+    from cinder.operators.numeric import latest_cells, matrix_multiply
+
+    cells = load_table(spark, data_folder("sf0.01"), "matrix_cells")
+    m = latest_cells(cells, "M")
+    size = m.agg(F.max("k")).first()[0] + 1
+    identity = spark.range(size).select(F.col("id").alias("i"), F.col("id").alias("k"), F.lit(1).cast("long").alias("v"))
+    product = matrix_multiply(m, identity).select(F.col("i"), F.col("j").alias("k"), "v")
+    assert as_bag(product.collect()) == as_bag(m.select("i", "k", "v").collect())
+
+
+def test_degree_sums_equal_trip_count(spark):
+    from cinder.plans import stations
+
+    folder = data_folder("odd")
+    trips = load_table(spark, folder, "trips").count()
+    assert stations.in_degree_query(spark, folder).agg(F.sum("in_degree")).first()[0] == trips
+    assert stations.out_degree_query(spark, folder).agg(F.sum("out_degree")).first()[0] == trips
+    assert stations.degree_query(spark, folder).agg(F.sum("degree")).first()[0] == 2 * trips
