@@ -36,6 +36,58 @@ class Graph:
         self.vertices.unpersist()
         self.edges.unpersist()
 
+    def internal(self) -> DataFrame:
+        """Edges whose both ends are vertices; the graph algorithms use only these."""
+        return internal_edges(self.edges, self.vertices)
+
+    def in_degrees(self) -> DataFrame:
+        return in_degrees(self.edges)
+
+    def out_degrees(self) -> DataFrame:
+        return out_degrees(self.edges)
+
+    def degrees(self) -> DataFrame:
+        return degrees(self.edges)
+
+    def triplets(self, attrs: Sequence[str]) -> DataFrame:
+        return triplets(self.vertices, self.edges, attrs)
+
+    def reciprocal_pairs(self) -> DataFrame:
+        return reciprocal_pairs(self.internal())
+
+    def three_cycles(self) -> DataFrame:
+        return three_cycles(self.internal())
+
+    def triangle_count(self) -> DataFrame:
+        return triangle_counts(self.vertices, self.internal())
+
+    def page_rank(self, reset: float = 0.15, tol: float = 0.01, max_iter: int | None = None) -> DataFrame:
+        from cinder.operators.iterative import pagerank
+
+        return pagerank(self.vertices, self.internal(), reset, tol, max_iter)
+
+    def label_propagation(self, rounds: int = 5) -> DataFrame:
+        from cinder.operators.iterative import label_propagation
+
+        return label_propagation(self.vertices, self.internal(), rounds)
+
+    def shortest_paths(self, landmarks: list) -> DataFrame:
+        """Fewest hops from every vertex to each landmark (``id, landmark, hops``)."""
+        from cinder.operators.iterative import hops_to_landmarks
+
+        return hops_to_landmarks(self.internal(), self.vertices, landmarks)
+
+    def bfs(self, start, goals: DataFrame, max_hops: int = 10) -> DataFrame:
+        """All shortest vertex paths from ``start`` to any vertex id in ``goals``."""
+        from cinder.operators.iterative import shortest_paths
+
+        return shortest_paths(self.internal(), start, goals, max_hops)
+
+    def reachable(self, starts: list) -> DataFrame:
+        from cinder.operators.iterative import reachable_from
+
+        return reachable_from(self.internal(), self.vertices, starts)
+
 
 def current_rows(rows: DataFrame, key: str, newest: Column, attrs: Sequence[str]) -> DataFrame:
     """One row per ``key`` with the attributes of its newest row (largest ``newest``).

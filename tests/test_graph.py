@@ -199,3 +199,15 @@ def test_transition_weights_sum_to_one(spark):
     for r in G.transition_weights(e).collect():
         sums[r.src] += r.weight
     assert all(abs(s - 1.0) < 1e-12 for s in sums.values())
+
+
+def test_graph_methods_match_operators(spark):
+    v, e = frames(spark, SMALL_VERTICES, SMALL_EDGES + [("1", "outside")])
+    g = G.Graph(v, e)
+    assert g.internal().count() == len(SMALL_EDGES)
+    assert {r.id: r.triangles for r in g.triangle_count().collect()}["1"] == 1
+    assert {r.id: r.hops for r in g.shortest_paths(["4"]).collect()} == {"1": 3, "2": 2, "3": 1, "4": 0}
+    goals = spark.createDataFrame([("5",)], "id string")
+    assert [r.path for r in g.bfs("1", goals).collect()] == [["1", "2", "3", "4", "5"]]
+    assert abs(sum(r.rank for r in g.page_rank().collect()) - len(SMALL_VERTICES)) < 1e-9
+    assert {r.id: r.out_degree for r in g.out_degrees().collect()}["1"] == 3
