@@ -375,3 +375,45 @@ SUBSCRIBER_TYPE_COUNTS_SQL = """
 SELECT lower(regexp_replace(subscriber_type, '^\\s+|\\s+$', '', 'g')) AS subscriber_type, count(*)::BIGINT AS trips
 FROM trips GROUP BY 1
 """
+
+# Breadth-first distances, then paths grown only along edges that go one level deeper.
+BFS_PATHS_SQL = "WITH RECURSIVE " + _CURRENT + """,
+v AS (SELECT DISTINCT name AS id FROM stations),
+e AS (SELECT DISTINCT start_station AS src, end_station AS dst FROM trips
+      WHERE start_station IN (SELECT id FROM v) AND end_station IN (SELECT id FROM v)),
+n AS (SELECT count(*) AS c FROM v),
+reach(id, hops) AS (
+  SELECT 'Quayside Ferry Hall', 0
+  UNION
+  SELECT e.dst, r.hops + 1 FROM reach r JOIN e ON e.src = r.id WHERE r.hops < (SELECT c FROM n)),
+dist AS (SELECT id, min(hops) AS d FROM reach GROUP BY id),
+goal AS (SELECT dist.id, dist.d FROM dist JOIN cur ON cur.name = dist.id WHERE cur.dockcount < 15 AND dist.d <= 10),
+h AS (SELECT min(d) AS h FROM goal),
+paths(path, last, hops) AS (
+  SELECT ['Quayside Ferry Hall'], 'Quayside Ferry Hall', 0
+  UNION ALL
+  SELECT list_append(p.path, e.dst), e.dst, p.hops + 1
+  FROM paths p JOIN e ON e.src = p.last JOIN dist a ON a.id = e.dst AND a.d = p.hops + 1
+  WHERE p.hops < (SELECT h FROM h))
+SELECT path[1] AS from_id, last AS to_id, hops::INTEGER AS hops, path FROM paths
+WHERE hops = (SELECT h FROM h) AND last IN (SELECT id FROM goal)
+"""
+# Five synchronous rounds; ties go to the smallest label.
+LABEL_PROPAGATION_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT name AS id FROM stations),
+e AS (SELECT start_station AS src, end_station AS dst, count(*) AS n FROM trips
+      WHERE start_station IN (SELECT id FROM v) AND end_station IN (SELECT id FROM v) GROUP BY 1, 2),
+lab(r, id, label) AS (
+  SELECT 0, id, id FROM v
+  UNION ALL
+  SELECT r, id, label FROM (
+    SELECT l.r + 1 AS r, l.id,
+           coalesce((SELECT arg_min(x.cand, (-x.votes, x.cand)) FROM (
+               SELECT cand, sum(n) AS votes FROM (
+                 SELECT s.label AS cand, e.n FROM e JOIN lab s ON s.id = e.src AND s.r = l.r WHERE e.dst = l.id
+                 UNION ALL
+                 SELECT t.label, e.n FROM e JOIN lab t ON t.id = e.dst AND t.r = l.r WHERE e.src = l.id) GROUP BY cand) x),
+                    l.label) AS label
+    FROM lab l WHERE l.r < 5))
+SELECT id, label FROM lab WHERE r = 5
+"""
