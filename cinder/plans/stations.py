@@ -417,3 +417,21 @@ lab(r, id, label) AS (
     FROM lab l WHERE l.r < 5))
 SELECT id, label FROM lab WHERE r = 5
 """
+# Delta propagation until no delta exceeds 0.01, then ranks scaled to sum to the vertex count.
+PAGERANK_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT name AS id FROM stations),
+e AS (SELECT start_station AS src, end_station AS dst, count(*) AS n FROM trips
+      WHERE start_station IN (SELECT id FROM v) AND end_station IN (SELECT id FROM v) GROUP BY 1, 2),
+o AS (SELECT src, sum(n) AS out FROM e GROUP BY src),
+w AS (SELECT e.src, e.dst, e.n::DOUBLE / o.out::DOUBLE AS share FROM e JOIN o USING (src)),
+pr(r, id, rank, delta) AS (
+  SELECT 0, id, 0.15::DOUBLE, 0.15::DOUBLE FROM v
+  UNION ALL
+  SELECT p.r + 1, p.id, p.rank + coalesce(g.got * 0.85, 0.0), coalesce(g.got * 0.85, 0.0)
+  FROM pr p LEFT JOIN (
+      SELECT w.dst AS id, sum(q.delta * w.share) AS got
+      FROM pr q JOIN w ON w.src = q.id WHERE q.delta > 0.01 GROUP BY w.dst) g ON g.id = p.id
+  WHERE EXISTS (SELECT 1 FROM pr s WHERE s.delta > 0.01)),
+last AS (SELECT * FROM pr WHERE r = (SELECT max(r) FROM pr))
+SELECT id, rank * (SELECT count(*) FROM last) / (SELECT sum(rank) FROM last) AS rank FROM last
+"""
