@@ -220,3 +220,35 @@ def kmeans_from_export(spark: SparkSession, stays_csv: str) -> DataFrame:
     from cinder.sources.csv import read_csv_inferred
 
     return hospital_clusters(read_csv_inferred(spark, stays_csv))
+_X = ", ".join(f"{c}::DOUBLE AS x{i}" for i, c in enumerate(HOSPITAL_FEATURES))
+_PC = " + ".join(f"(p.x{i} - c.c{i}) * (p.x{i} - c.c{i})" for i in range(len(HOSPITAL_FEATURES)))
+# Lloyd's rounds as a recursive query: assign every stay to the nearest centre
+# (ties to the lower index), move centres to their means, stop after the first
+# round whose summed squared movement is at most 0.001, or after 100 rounds.
+LLOYD_CENTRES_SQL = f"""
+WITH RECURSIVE pts AS (SELECT encounter_id, {_X} FROM hospital_stays),
+firsts AS (SELECT x0, x1, x2, x3, x4, min(encounter_id) AS first_id FROM pts GROUP BY x0, x1, x2, x3, x4),
+start AS (SELECT (row_number() OVER (ORDER BY first_id) - 1)::INTEGER AS cluster, x0, x1, x2, x3, x4
+          FROM firsts ORDER BY first_id LIMIT 10),
+lloyd(r, cluster, c0, c1, c2, c3, c4, moved) AS (
+  SELECT 0, cluster, x0, x1, x2, x3, x4, 1e300 FROM start
+  UNION ALL
+  SELECT l.r + 1, l.cluster,
+         coalesce(m.s0 / m.n, l.c0), coalesce(m.s1 / m.n, l.c1), coalesce(m.s2 / m.n, l.c2),
+         coalesce(m.s3 / m.n, l.c3), coalesce(m.s4 / m.n, l.c4),
+         (coalesce(m.s0 / m.n, l.c0) - l.c0) * (coalesce(m.s0 / m.n, l.c0) - l.c0)
+         + (coalesce(m.s1 / m.n, l.c1) - l.c1) * (coalesce(m.s1 / m.n, l.c1) - l.c1)
+         + (coalesce(m.s2 / m.n, l.c2) - l.c2) * (coalesce(m.s2 / m.n, l.c2) - l.c2)
+         + (coalesce(m.s3 / m.n, l.c3) - l.c3) * (coalesce(m.s3 / m.n, l.c3) - l.c3)
+         + (coalesce(m.s4 / m.n, l.c4) - l.c4) * (coalesce(m.s4 / m.n, l.c4) - l.c4)
+  FROM lloyd l LEFT JOIN LATERAL (
+      SELECT count(*) AS n, sum(a.x0) AS s0, sum(a.x1) AS s1, sum(a.x2) AS s2, sum(a.x3) AS s3, sum(a.x4) AS s4
+      FROM (SELECT p.encounter_id, arg_min(c.cluster, ({_PC}, c.cluster)) AS k, any_value(p.x0) AS x0,
+                   any_value(p.x1) AS x1, any_value(p.x2) AS x2, any_value(p.x3) AS x3, any_value(p.x4) AS x4
+            FROM pts p, lloyd c WHERE c.r = l.r GROUP BY p.encounter_id) a
+      WHERE a.k = l.cluster) m ON TRUE
+  WHERE l.r < 100 AND (SELECT sum(z.moved) FROM lloyd z WHERE z.r = l.r) > 0.001)
+SELECT cluster, d AS dim, v AS value FROM (
+  SELECT cluster, unnest([0, 1, 2, 3, 4]) AS d, unnest([c0, c1, c2, c3, c4]) AS v
+  FROM lloyd WHERE r = (SELECT max(r) FROM lloyd))
+"""
