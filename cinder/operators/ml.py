@@ -36,13 +36,23 @@ def assemble(df: DataFrame, cols: Sequence[str], name: str = "features") -> Data
     return VectorAssembler(inputCols=list(cols), outputCol=name).transform(df)
 
 
+def split_bucket(key: Column, seed: int) -> Column:
+    """A number in [0, 1,000,000) from the first 32 bits of ``md5('seed:key')``.
+
+    MD5 is computed the same way by every engine, so the split can be
+    reproduced outside Spark (the reference SQL does so in DuckDB).
+    """
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string")))
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(1_000_000))
+
+
 def split_side(key: Column, test_fraction: float, seed: int) -> Column:
     """``'test'`` or ``'train'`` from a seeded hash of ``key``.
 
     Depends only on the key and the seed, never on row order or partitioning,
     so every row of a key lands on the same side in every run.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000))
+    bucket = split_bucket(key, seed)
     return F.when(bucket < F.lit(int(round(test_fraction * 1_000_000))), "test").otherwise("train")
 
 

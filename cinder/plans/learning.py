@@ -252,3 +252,9 @@ SELECT cluster, d AS dim, v AS value FROM (
   SELECT cluster, unnest([0, 1, 2, 3, 4]) AS d, unnest([c0, c1, c2, c3, c4]) AS v
   FROM lloyd WHERE r = (SELECT max(r) FROM lloyd))
 """
+CENSUS_SPLIT_SQL = f"""
+SELECT person_id,
+       CASE WHEN ('0x' || substr(md5('{SPLIT_SEED}:' || CAST(person_id AS VARCHAR)), 1, 8))::BIGINT % 1000000 < 150000
+            THEN 'test' ELSE 'train' END AS side
+FROM (SELECT DISTINCT person_id FROM census_people)
+"""
