@@ -258,3 +258,20 @@ SELECT person_id,
             THEN 'test' ELSE 'train' END AS side
 FROM (SELECT DISTINCT person_id FROM census_people)
 """
+# Multinomial naive Bayes with smoothing 1 in closed form: log class priors plus
+# per-feature log likelihoods; ties go to the more frequent training age.
+NAIVE_BAYES_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, person_id, age::DOUBLE AS label, education_num::DOUBLE AS x1, hours_per_week::DOUBLE AS x2,
+                  CASE WHEN ('0x' || substr(md5('{SPLIT_SEED}:' || CAST(person_id AS VARCHAR)), 1, 8))::BIGINT % 1000000 < 150000
+                       THEN 'test' ELSE 'train' END AS side
+           FROM census_people),
+c AS (SELECT label, count(*)::DOUBLE AS n, sum(x1) AS s1, sum(x2) AS s2 FROM p WHERE side = 'train' GROUP BY label),
+k AS (SELECT count(*)::DOUBLE AS k, sum(n) AS total FROM c),
+m AS (SELECT c.label, row_number() OVER (ORDER BY c.n DESC, CAST(c.label AS VARCHAR)) - 1 AS idx,
+             ln(c.n + 1) - ln(k.total + k.k) AS pi,
+             ln(c.s1 + 1) - ln(c.s1 + c.s2 + 2) AS t1,
+             ln(c.s2 + 1) - ln(c.s1 + c.s2 + 2) AS t2
+      FROM c, k)
+SELECT t.person_id, t.label, arg_min(m.label, (-((m.t1 * t.x1 + m.t2 * t.x2) + m.pi), m.idx)) AS prediction
+FROM p t, m WHERE t.side = 'test' GROUP BY t.rid, t.person_id, t.label
+"""
