@@ -363,6 +363,63 @@ def subscriber_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return trips.groupBy(kind.alias("subscriber_type")).agg(F.count(F.lit(1)).alias("trips"))
 
 
+def trip_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """``metric, n``: counts of the trip table's known defects, one row per metric.
+
+    rows, copies (rows beyond the distinct ones), redelivered_trips (trip ids
+    delivered with more than one ingested_at), null_duration,
+    negative_duration, day_long_duration (over 86,400 s), unknown_start and
+    unknown_end (names matching no station exactly) and late_arrivals
+    (ingested more than a day after the trip ended). Each figure is a
+    partial-aggregating pass; station names are the small side of two
+    left joins.
+    """
+    stations, trips = _tables(spark, folder)
+    names = station_ids(stations)
+    start = names.select(F.col("id").alias("_s"), F.lit(True).alias("_ks"))
+    end = names.select(F.col("id").alias("_e"), F.lit(True).alias("_ke"))
+    flagged = (trips.join(start, trips["start_station"] == start["_s"], "left")
+               .join(end, F.col("end_station") == end["_e"], "left"))
+
+    def flag(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    row_counts = flagged.agg(
+        F.count(F.lit(1)).alias("rows"),
+        flag(F.col("duration").isNull()).alias("null_duration"),
+        flag(F.col("duration") < 0).alias("negative_duration"),
+        flag(F.col("duration") > 86400).alias("day_long_duration"),
+        flag(F.col("_ks").isNull()).alias("unknown_start"),
+        flag(F.col("_ke").isNull()).alias("unknown_end"),
+        flag(F.col("ingested_at") > F.col("end_date") + F.expr("INTERVAL 1 DAY")).alias("late_arrivals"))
+    metrics = ["rows", "null_duration", "negative_duration", "day_long_duration", "unknown_start", "unknown_end",
+               "late_arrivals"]
+    stacked = row_counts.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("n")) for m in metrics])).alias("_m")).select("_m.*")
+    copies = (trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_c"))
+              .agg(F.sum(F.col("_c") - 1).cast("long").alias("n"))
+              .select(F.lit("copies").alias("metric"), F.coalesce("n", F.lit(0)).alias("n")))
+    redelivered = (trips.groupBy("trip_id").agg(F.countDistinct("ingested_at").alias("_v"))
+                   .agg(F.sum(F.when(F.col("_v") > 1, 1).otherwise(0)).cast("long").alias("n"))
+                   .select(F.lit("redelivered_trips").alias("metric"), F.coalesce("n", F.lit(0)).alias("n")))
+    return stacked.unionByName(copies).unionByName(redelivered)
+
+
+TRIP_QUALITY_REPORT_SQL = """
+WITH names AS (SELECT DISTINCT name FROM stations),
+f AS (SELECT t.*, s.name IS NOT NULL AS known_start, e.name IS NOT NULL AS known_end
+      FROM trips t LEFT JOIN names s ON t.start_station = s.name LEFT JOIN names e ON t.end_station = e.name)
+SELECT 'rows' AS metric, count(*)::BIGINT AS n FROM f
+UNION ALL SELECT 'null_duration', count(*) FILTER (WHERE duration IS NULL) FROM f
+UNION ALL SELECT 'negative_duration', count(*) FILTER (WHERE duration < 0) FROM f
+UNION ALL SELECT 'day_long_duration', count(*) FILTER (WHERE duration > 86400) FROM f
+UNION ALL SELECT 'unknown_start', count(*) FILTER (WHERE NOT known_start) FROM f
+UNION ALL SELECT 'unknown_end', count(*) FILTER (WHERE NOT known_end) FROM f
+UNION ALL SELECT 'late_arrivals', count(*) FILTER (WHERE ingested_at > end_date + INTERVAL 1 DAY) FROM f
+UNION ALL SELECT 'copies', (SELECT count(*) FROM trips) - (SELECT count(*) FROM (SELECT DISTINCT * FROM trips))
+UNION ALL SELECT 'redelivered_trips', count(*) FROM (SELECT trip_id FROM trips GROUP BY trip_id
+                                                     HAVING count(DISTINCT ingested_at) > 1)
+"""
 TRIP_LATEST_VERSION_SQL = """
 SELECT trip_id, duration, start_date, start_station, start_terminal, end_date, end_station, end_terminal,
        bike_id, subscriber_type, zip_code, ingested_at
