@@ -18,7 +18,7 @@ from cinder.sources.csv import read_csv_strict, text_schema, write_csv
 from cinder.sources.lines import drop_header, parse_delimited
 from cinder.sources.tables import load_table
 
-SURVEY_COLUMNS = ["submitted_at", "age", "gender", "country", "state", "self_employed", "family_history",
+RESPONSE_COLUMNS = ["submitted_at", "age", "gender", "country", "state", "self_employed", "family_history",
                   "treatment", "work_interfere", "no_employees", "remote_work", "tech_company", "comments"]
 
 
@@ -27,7 +27,7 @@ def _survey(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_order():
-    return R.binary_order(SURVEY_COLUMNS)
+    return R.binary_order(RESPONSE_COLUMNS)
 
 
 def union_sorted(survey: DataFrame, first: int = 5, second: int = 10) -> DataFrame:
@@ -89,7 +89,7 @@ def copy_survey_csv(spark: SparkSession, source: str, target: str | None = None)
     Malformed rows are dropped on read; the write fails if ``target`` exists.
     Returns the rows read back from ``target``.
     """
-    schema = text_schema(SURVEY_COLUMNS)
+    schema = text_schema(RESPONSE_COLUMNS)
     target = target or fresh_folder(spark, "survey_copy")
     write_csv(read_csv_strict(spark, source, schema), target, header=False)
     return read_csv_strict(spark, target, schema, header=False)
@@ -130,7 +130,7 @@ def thirteenth_row_query(spark, folder):
     return thirteenth_row(_survey(spark, folder))
 
 
-_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in SURVEY_COLUMNS)
+_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in RESPONSE_COLUMNS)
 _AGE = decimal_number_sql("age")
 
 UNION_SORTED_SQL = f"""
@@ -150,5 +150,5 @@ SELECT l.gender, r.treatment, l.state, r.self_employed
 FROM survey_responses l JOIN survey_responses r ON l.submitted_at = r.submitted_at
 """
 THIRTEENTH_ROW_SQL = f"""
-SELECT {", ".join(SURVEY_COLUMNS)} FROM survey_responses ORDER BY {_ORDER_SQL} LIMIT 1 OFFSET 12
+SELECT {", ".join(RESPONSE_COLUMNS)} FROM survey_responses ORDER BY {_ORDER_SQL} LIMIT 1 OFFSET 12
 """
