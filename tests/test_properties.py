@@ -105,3 +105,19 @@ def test_degree_sums_equal_trip_count(spark):
     assert stations.in_degree_query(spark, folder).agg(F.sum("in_degree")).first()[0] == trips
     assert stations.out_degree_query(spark, folder).agg(F.sum("out_degree")).first()[0] == trips
     assert stations.degree_query(spark, folder).agg(F.sum("degree")).first()[0] == 2 * trips
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789.+- \tx", max_size=7), min_size=1, max_size=12))
+def test_decimal_rule_same_in_sql(spark, texts):
+    import duckdb
+
+    from cinder.functions.numbers import decimal_number_sql
+
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
+           .select(decimal_number("t")).collect()]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE x (i INTEGER, t VARCHAR)")
+    con.executemany("INSERT INTO x VALUES (?, ?)", list(enumerate(texts)))
+    want = [r[0] for r in con.execute(f"SELECT {decimal_number_sql('t')} FROM x ORDER BY i").fetchall()]
+    assert got == want
