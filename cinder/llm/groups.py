@@ -49,19 +49,20 @@ def connected(links: DataFrame) -> DataFrame:
     """``id, root``: the components of a graph given as links ``a, b`` between long ids.
 
     Every id on a link gets the same ``root``, some id of its component; ids
-    without links to others are absent. Each round gives the ids a new random
-    order, moves every id to the lowest of its neighbours and itself, and goes
-    on with the links between different ones. That leaves a fraction of the
-    ids, so the rounds grow with the logarithm of the longest chain. Sums and
-    minima are taken before rows are exchanged, and each round is written to
+    without links to others are absent. Each round first joins the links that
+    lie in one batch. Then it moves every id to the lowest of its neighbours
+    and itself, and goes on with the links between different ones. Every
+    second round takes the ids in a new random order, which leaves a fraction
+    of them, so the rounds grow with the logarithm of the longest chain.
+    Minima are taken before rows are exchanged, and each round is written to
     the shared folder.
     """
-    edges = stored(links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a <> b")
-                   .mapInArrow(spanning_links, "a long, b long").distinct(), "links")
+    joined = lambda pairs: stored(pairs.filter("a <> b").mapInArrow(spanning_links, "a long, b long").distinct(), "links")
+    edges = joined(links.select(F.col("a").cast("long"), F.col("b").cast("long")))
     labels, turn = None, 0
     while labels is None or not edges.isEmpty():
         turn += 1
-        order = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("o"), F.col(c).alias("id"))
+        order = lambda c: F.struct((F.lit(0) if turn % 2 else F.xxhash64(F.col(c), F.lit(turn))).alias("o"), F.col(c).alias("id"))
         ends = edges.select("a", order("b").alias("to")).unionByName(edges.select(F.col("b").alias("a"), order("a").alias("to")))
         lowest = ends.groupBy("a").agg(F.min("to").alias("to"))
         moves = stored(lowest.select(F.col("a").alias("id"), F.least(order("a"), F.col("to"))["id"].alias("to")), "moves")
@@ -71,8 +72,7 @@ def connected(links: DataFrame) -> DataFrame:
             step = moves.select(F.col("id").alias("root"), "to")
             labels = stored(labels.join(step, "root", "left").select("id", F.coalesce("to", "root").alias("root")), "labels")
         left, right = (moves.select(F.col("id").alias(c), F.col("to").alias("_" + c)) for c in "ab")
-        edges = stored(edges.join(left, "a").join(right, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-                       .filter("a <> b").distinct(), "links")
+        edges = joined(edges.join(left, "a").join(right, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
     return labels
 
 

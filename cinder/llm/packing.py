@@ -235,8 +235,12 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, PIECES)
 
 
+def default_vocabulary() -> str:
+    """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
 def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of every document lies, with a checksum of its ids instead of the ids."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return pack(load_table(spark, folder, "documents"), vocabulary).select(
+    return pack(load_table(spark, folder, "documents"), vocabulary or default_vocabulary()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
