@@ -164,8 +164,12 @@ def top_degrees(kinds: DataFrame, k: int = 5) -> DataFrame:
 
 
 def collapse_edges(edges: DataFrame) -> DataFrame:
-    """``src, dst, n``: parallel edges merged into one row carrying their count."""
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    """``src, dst, n``: parallel edges merged into one row carrying their count.
+
+    Edges that already have a count ``n`` keep it, so merging again changes nothing.
+    """
+    count = F.sum("n") if "n" in edges.columns else F.count(F.lit(1))
+    return edges.groupBy("src", "dst").agg(count.alias("n"))
 
 
 def top_pairs(edges: DataFrame, k: int = 10, name: str = "n") -> DataFrame:

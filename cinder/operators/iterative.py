@@ -27,55 +27,41 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return saved, row.asDict() if row else {}
 
 
-# Rows of collapsed edges per partition of loop state; a partition of this many
-# small rows stays far below executor memory.
-ROWS_PER_PARTITION = 1 << 20
+def spread(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` with its rows dealt evenly, whatever their keys.
 
-
-def _width(df: DataFrame, rows: int) -> int:
-    """Partitions for loop state and edges.
-
-    A graph whose collapsed edges fit in one partition keeps everything in one.
-    Otherwise the width is exactly the session's shuffle width, which the
-    per-round aggregates also use, so state, edges and messages line up and
-    no round reshuffles the state or the edges.
+    Joins then exchange both sides, and adaptive execution can split the
+    partition of a vertex with very many neighbours.
     """
-    if int(rows or 0) <= ROWS_PER_PARTITION:
-        return 1
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def adjacency(edges: DataFrame, reverse: bool = False) -> tuple[DataFrame, int]:
-    """Distinct directed neighbour pairs ``src, dst`` (reversed when asked),
-    hash-partitioned by ``src`` so frontier joins leave the edges in place.
-    Returns the pairs and their partition count."""
+def adjacency(edges: DataFrame, reverse: bool = False) -> DataFrame:
+    """Distinct directed neighbour pairs ``src, dst`` (reversed when asked)."""
     pairs = edges.select("src", "dst")
     if reverse:
         pairs = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    distinct, size = materialize_observed(pairs.distinct(), rows=F.count(F.lit(1)))
-    width = _width(edges, size["rows"])
-    return materialize(distinct.repartition(width, "src").sortWithinPartitions("src")), width
+    return spread(pairs.distinct())
 
 
-def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None, width: int = 1) -> DataFrame:
+def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
     """``origin, id, hops``: fewest hops from each seed to every vertex it reaches.
 
     ``seeds`` has columns ``origin`` and ``id`` (the seed vertex itself); the
     seed is reached with 0 hops. Each round extends the current frontier by
     one hop and removes pairs already visited (anti-join), so every vertex is
-    expanded at most once per origin. ``width`` is the partition count of
-    ``adj``; frontiers are kept partitioned the same way by vertex.
+    expanded at most once per origin.
     """
     # Each level is its own checkpoint; the visited set is their union, so no
     # round rewrites the pairs found before it.
-    levels = [materialize(seeds.select("origin", "id").distinct().repartition(width, "id"))]
+    levels = [materialize(seeds.select("origin", "id").distinct())]
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
         visited = _union(levels)
         frontier = levels[-1]
         step = (frontier.join(adj, frontier["id"] == adj["src"])
-                .select("origin", F.col("dst").alias("id")).repartition(width, "id").distinct()
+                .select("origin", F.col("dst").alias("id")).distinct()
                 .join(visited, ["origin", "id"], "left_anti"))
         step, seen = materialize_observed(step, n=F.count(F.lit(1)))
         if not seen["n"]:
@@ -100,8 +86,7 @@ def hops_to_landmarks(edges: DataFrame, vertex_ids: DataFrame, landmarks: list[s
     spark = edges.sparkSession
     wanted = spark.createDataFrame([(x,) for x in landmarks], "id string")
     seeds = wanted.join(vertex_ids.select("id"), "id", "left_semi").select(F.col("id").alias("origin"), "id")
-    adj, width = adjacency(edges, reverse=True)
-    found = bfs_hops(adj, seeds, width=width)
+    found = bfs_hops(adjacency(edges, reverse=True), seeds)
     return found.select("id", F.col("origin").alias("landmark"), "hops")
 
 
@@ -110,8 +95,7 @@ def reachable_from(edges: DataFrame, vertex_ids: DataFrame, starts: list[str]) -
     spark = edges.sparkSession
     wanted = spark.createDataFrame([(x,) for x in starts], "id string")
     seeds = wanted.join(vertex_ids.select("id"), "id", "left_semi").select(F.col("id").alias("origin"), "id")
-    adj, width = adjacency(edges)
-    found = bfs_hops(adj, seeds, width=width)
+    found = bfs_hops(adjacency(edges), seeds)
     return found.select(F.col("origin").alias("start"), "id", "hops")
 
 
@@ -127,7 +111,7 @@ def shortest_paths(edges: DataFrame, start: str, goals: DataFrame, max_hops: int
     row with 0 hops; no goal within reach gives no rows.
     """
     spark = edges.sparkSession
-    adj, _ = adjacency(edges)
+    adj = adjacency(edges)
     empty = "from_id string, to_id string, hops int, path array<string>"
     marks = materialize(goals.select("id").distinct().withColumn("_goal", F.lit(True)))
 
@@ -179,19 +163,13 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol:
     rank. Finally ranks are scaled to sum to the number of vertices.
     ``max_iter`` caps the rounds when given (``tol=0`` then runs fixed rounds).
     """
-    # Edges and vertex state are hash-partitioned (and sorted) by vertex once;
-    # checkpoints keep both properties, so a round shuffles only what each
-    # vertex receives and never re-sorts the edges.
-    c, size = materialize_observed(collapse_edges(edges), rows=F.count(F.lit(1)))
-    width = _width(edges, size["rows"])
+    c = materialize(collapse_edges(edges))
     outs = c.groupBy(F.col("src").alias("_s")).agg(F.sum("n").alias("_out"))
-    shares = materialize(c.join(outs, c["src"] == outs["_s"]).select(
-        "src", "dst", (F.col("n").cast("double") / F.col("_out").cast("double")).alias("share"))
-        .repartition(width, "src").sortWithinPartitions("src"))
+    shares = spread(c.join(outs, c["src"] == outs["_s"]).select(
+        "src", "dst", (F.col("n").cast("double") / F.col("_out").cast("double")).alias("share")))
     sending = F.sum((F.col("delta") > tol).cast("int"))
     state, seen = materialize_observed(
-        vertex_ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
-        .repartition(width, "id").sortWithinPartitions("id"),
+        vertex_ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")),
         senders=sending)
     damping = 1.0 - reset
     rounds = 0
@@ -219,19 +197,13 @@ def label_propagation(vertex_ids: DataFrame, edges: DataFrame, rounds: int = 5)
     the most votes, ties to the smallest label; a vertex without edges keeps
     its label. Votes are summed with partial aggregates per (vertex, label).
     """
-    # Labels are partitioned by vertex and the collapsed edges once by each
-    # end, so the label lookups of a round need no shuffle; only the votes move.
-    c, size = materialize_observed(collapse_edges(edges), rows=F.count(F.lit(1)))
-    width = _width(edges, size["rows"])
-    by_src = materialize(c.repartition(width, "src").sortWithinPartitions("src"))
-    by_dst = materialize(c.repartition(width, "dst").sortWithinPartitions("dst"))
-    labels = materialize(vertex_ids.select("id", F.col("id").alias("label"))
-                         .repartition(width, "id").sortWithinPartitions("id"))
+    c = spread(collapse_edges(edges))
+    labels = materialize(vertex_ids.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         src_label = labels.select(F.col("id").alias("_v"), F.col("label").alias("_l"))
-        to_dst = by_src.join(src_label, by_src["src"] == src_label["_v"]).select(
+        to_dst = c.join(src_label, c["src"] == src_label["_v"]).select(
             F.col("dst").alias("vertex"), F.col("_l").alias("cand"), "n")
-        to_src = by_dst.join(src_label, by_dst["dst"] == src_label["_v"]).select(
+        to_src = c.join(src_label, c["dst"] == src_label["_v"]).select(
             F.col("src").alias("vertex"), F.col("_l").alias("cand"), "n")
         tally = to_dst.unionByName(to_src).groupBy("vertex", "cand").agg(F.sum("n").alias("votes"))
         best = tally.groupBy("vertex").agg(F.min(F.struct((-F.col("votes")).alias("v"), F.col("cand"))).alias("_b"))

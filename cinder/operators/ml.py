@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions.vectors import nearest
+from cinder.session import fresh_folder
 
 
 def feature_array(df: DataFrame, cols: Sequence[str], name: str = "features") -> Column:
@@ -141,17 +142,27 @@ def metrics_from_confusion(cm: DataFrame) -> DataFrame:
         (F.sum(F.col("actual") * f1) / total).alias("weighted_f1"))
 
 
-def classification_report(scored: DataFrame, title: str = "") -> dict:
-    """Print and return weighted F1, the confusion matrix and precision/recall/F-measure."""
-    cm = confusion_matrix(scored)
+def classification_report(scored: DataFrame, title: str = "", output: str | None = None) -> dict:
+    """Save the confusion matrix and the measures of every class, and return the overall ones.
+
+    ``output`` (a new folder under the shared one if not given) gets the
+    Parquet tables ``confusion`` and ``classes``. The console shows the first
+    rows of both. The scored rows are read once.
+    """
+    spark = scored.sparkSession
+    output = output or fresh_folder(spark, "classification")
+    confusion_matrix(scored).write.parquet(f"{output}/confusion")
+    cm = spark.read.parquet(f"{output}/confusion")
+    per_class_metrics(cm).write.parquet(f"{output}/classes")
     row = metrics_from_confusion(cm).first()
     report = row.asDict() if row else {}
     print(f"== {title} weighted F1 {report.get('weighted_f1')}")
     print(f"== {title} precision {report.get('weighted_precision')} recall {report.get('weighted_recall')} "
           f"accuracy {report.get('accuracy')}")
+    print(f"== {title} first 20 rows; all are in {output}")
     cm.orderBy("label", "prediction").show(20, truncate=False)
-    per_class_metrics(cm).orderBy("label").show(20, truncate=False)
-    return report
+    spark.read.parquet(f"{output}/classes").orderBy("label").show(20, truncate=False)
+    return report | {"output": output}
 
 
 def _coefficient_rows(spark: SparkSession, names: Sequence[str], coefficients, intercept) -> DataFrame:
@@ -168,14 +179,21 @@ def linear_regression(df: DataFrame, label: str, features: Sequence[str], max_it
     return model, _coefficient_rows(df.sparkSession, features, model.coefficients, model.intercept)
 
 
-def regression_report(model) -> dict:
-    """Print and return iterations, objective history, RMSE and R squared on the training rows."""
+def regression_report(model, output: str | None = None) -> dict:
+    """Print and return iterations, objective history, RMSE and R squared on the training rows.
+
+    The residuals of all rows are saved as Parquet in ``output``, a new folder
+    under the shared one if not given.
+    """
     s = model.summary
+    output = output or fresh_folder(s.residuals.sparkSession, "residuals")
+    s.residuals.write.parquet(output)
     report = {"iterations": s.totalIterations, "objective_history": list(s.objectiveHistory),
               "rmse": s.rootMeanSquaredError, "r2": s.r2}
     print(f"== regression {report}")
+    print(f"== first 10 residuals; all are in {output}")
     s.residuals.show(10)
-    return report
+    return report | {"output": output}
 
 
 def logistic_regression(df: DataFrame, label: Column, features: Sequence[str], family: str = "binomial",
@@ -229,19 +247,21 @@ def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: flo
 
     Each round is one distributed aggregate (sum and count per cluster and
     dimension, combined before the shuffle); a centre without points stays.
+    Equal vectors are merged first and count by their number.
     """
     from pyspark import StorageLevel
 
     if not centers:
         return []
     dims = len(centers[0])
-    data = points.select(features).filter(F.col(features).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    data = (points.filter(F.col(features).isNotNull()).groupBy(features).agg(F.count(F.lit(1)).alias("_w"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     current = [list(map(float, c)) for c in centers]
     try:
         for _ in range(max_iter):
             assigned = assign_nearest(data, current, features)
             sums = assigned.groupBy("cluster").agg(
-                F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(features)[d]).alias(f"_s{d}") for d in range(dims)])
+                F.sum("_w").alias("_n"), *[F.sum(F.col(features)[d] * F.col("_w")).alias(f"_s{d}") for d in range(dims)])
             moved = [list(c) for c in current]
             for row in sums.collect():
                 moved[row["cluster"]] = [row[f"_s{d}"] / row["_n"] for d in range(dims)]

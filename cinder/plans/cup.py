@@ -266,10 +266,11 @@ def away_team_stages_query(spark, folder):
 
 
 def report(editions: DataFrame, matches: DataFrame, squads: DataFrame, lines: DataFrame | None = None,
-           header: str | None = None, show_rows: int = 0) -> DataFrame:
+           header: str | None = None, show_rows: int = 0, output: str | None = None) -> DataFrame:
     """The tournament program end to end: every query above over the three tables.
 
-    Prints each result's first ``show_rows`` rows when asked and returns one
+    Saves each result as a Parquet table in ``output`` if that is given, prints
+    its first ``show_rows`` rows when asked, and returns one
     row per result, ``report, rows``, computed in a single job.
     """
     results = {
@@ -297,6 +298,9 @@ def report(editions: DataFrame, matches: DataFrame, squads: DataFrame, lines: Da
         results["edition_lines_of_year"] = edition_lines_of_year(lines, header)
     counts = []
     for name, df in results.items():
+        if output:
+            df.write.parquet(f"{output}/{name}")
+            df = df.sparkSession.read.schema(df.schema).parquet(f"{output}/{name}")
         if show_rows:
             print(f"== {name}")
             df.show(show_rows, truncate=False)
@@ -353,14 +357,16 @@ AWAY_TEAM_STAGES_SQL = "SELECT DISTINCT away_team, stage, year FROM cup_matches"
 
 
 def report_from_exports(spark: SparkSession, editions_csv: str, matches_csv: str, squads_csv: str,
-                        show_rows: int = 20) -> DataFrame:
-    """Load the three CSV exports by header (text columns, malformed rows dropped),
-    print the schemas and every query result, and return the per-query row counts."""
+                        show_rows: int = 20, output: str | None = None) -> DataFrame:
+    """Load the three CSV exports by header (text columns, malformed rows dropped), save every
+    query result as a Parquet table in ``output`` (a new folder under the shared one if not given),
+    print the schemas and the first ``show_rows`` rows of each, and return the per-query row counts."""
     from cinder.sources.csv import read_csv_strict
     from cinder.sources.lines import read_lines
 
-    from cinder.session import materialize
+    from cinder.session import fresh_folder, materialize
 
+    output = output or fresh_folder(spark, "cup_report")
     # Parsed once: about twenty queries read these three tables.
     editions = materialize(read_csv_strict(spark, editions_csv))
     matches = materialize(read_csv_strict(spark, matches_csv))
@@ -370,7 +376,9 @@ def report_from_exports(spark: SparkSession, editions_csv: str, matches_csv: str
             df.printSchema()
     lines = read_lines(spark, editions_csv)
     header = ",".join(editions.columns)
-    return report(editions, matches, squads, lines, header, show_rows)
+    return report(editions, matches, squads, lines, header, show_rows, output)
+
+
 GOALS_BY_STAGE_SQL = """
 WITH one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY match_id) AS rn
                             FROM cup_matches) WHERE rn = 1)

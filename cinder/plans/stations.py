@@ -52,7 +52,8 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def _graph_edges(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     stations, trips = _tables(spark, folder)
     ids = station_ids(stations)
-    return ids, G.internal_edges(trip_edges(trips), ids)
+    # Merged first, so that only one row for each pair of names meets the stations.
+    return ids, G.internal_edges(G.collapse_edges(trip_edges(trips)), ids)
 
 
 def in_degree_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +154,7 @@ def bfs_station_paths(spark: SparkSession, folder: str, start: str = DEFAULT_PAT
     """All shortest trip paths from ``start`` to stations with fewer than ``docks`` docks."""
     stations, trips = _tables(spark, folder)
     vertices = station_vertices(stations)
-    edges = G.internal_edges(trip_edges(trips), vertices)
+    edges = G.internal_edges(G.collapse_edges(trip_edges(trips)), vertices)
     return I.shortest_paths(edges, start, small_station_goals(vertices, docks), max_hops)
 
 
@@ -327,7 +328,7 @@ def analyse_station_graph(spark: SparkSession, stations_csv: str, trips_csv: str
     write_csv(graph.vertices, f"{output}/vertices")
     write_csv(graph.edges, f"{output}/edges")
     ids = materialize(graph.vertices.select("id"))
-    edges = materialize(G.internal_edges(graph.edges.select("src", "dst"), ids))
+    edges = materialize(G.internal_edges(G.collapse_edges(graph.edges), ids))
     I.hops_to_landmarks(edges, ids, landmarks or DEFAULT_LANDMARKS).write.parquet(f"{output}/landmark_hops")
     goals = small_station_goals(graph.vertices, docks)
     I.shortest_paths(edges, start, goals).write.parquet(f"{output}/paths")

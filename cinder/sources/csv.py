@@ -16,13 +16,6 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
-def _parse_whole_rows(spark: SparkSession) -> None:
-    # With CSV column pruning on, a row is only checked against the columns a
-    # query selects, so the same file yields different rows for a count and a
-    # projection. Turning pruning off makes every query drop the same rows.
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-
-
 def read_csv_strict(spark: SparkSession, path: str, schema: StructType | None = None,
                     header: bool = True) -> DataFrame:
     """Read a CSV export, every column as text, dropping malformed rows.
@@ -31,8 +24,9 @@ def read_csv_strict(spark: SparkSession, path: str, schema: StructType | None =
     ``schema`` (all strings, in header order) to skip the pass that reads the
     header line; with ``header`` the first line of each file is still skipped.
     """
-    _parse_whole_rows(spark)
-    reader = (spark.read.option("header", str(header).lower()).option("mode", "DROPMALFORMED")
+    # With column pruning on, a row is only checked against the columns a query
+    # selects, so a count and a projection of one file would drop different rows.
+    reader = (spark.read.option("columnPruning", "false").option("header", str(header).lower()).option("mode", "DROPMALFORMED")
               .option("multiLine", "true").option("escape", '"').option("nullValue", NULL_MARK))
     if schema is not None:
         reader = reader.schema(schema)

@@ -174,8 +174,8 @@ def test_bfs_levels_match_queue_search(spark):
     names, edges = random_multigraph(10, n=15, m=30)
     e = spark.createDataFrame(edges, "src string, dst string")
     seeds = spark.createDataFrame([(names[0], names[0]), (names[3], names[3])], "origin string, id string")
-    adj, width = I.adjacency(e)
-    got = {(r.origin, r.id): r.hops for r in I.bfs_hops(adj, seeds, width=width).collect()}
+    adj = I.adjacency(e)
+    got = {(r.origin, r.id): r.hops for r in I.bfs_hops(adj, seeds).collect()}
     adj = defaultdict(set)
     for a, b in edges:
         adj[a].add(b)
