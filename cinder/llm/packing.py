@@ -201,7 +201,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
             item = 0
             for batch in batches:
                 keys = batch.column(0).to_pylist()
-                for texts in pieces(batch.column(1), 4 * PIECE_BYTES):
+                for texts in pieces(batch.column(1), 2 * PIECE_BYTES):
                     ids, borders = encoder.ids(texts)
                     for row in range(len(texts)):
                         own = ids[borders[row]:borders[row + 1]].tobytes() + end
