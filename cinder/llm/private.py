@@ -19,7 +19,7 @@ PATTERNS = {
     # Words with a digit, the only ones considered as further identifiers.
     "other": ("", r"(?<!\S)[^\s0-9]*+[0-9]\S*+"),
 }
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 ROUNDS, SUPPORT, CONFIDENCE = 3, 3, 0.8
 
 
@@ -93,16 +93,17 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     give its rows in the same order whenever it is read.
     """
     spans = stored(scan(docs), "spans")
-    checked = spans.withColumn("base", valid()).filter("base OR kind = 'other' OR kind IS NULL")
+    checked = spans.withColumn("base", valid()).filter("base OR kind = 'other'")
     # A word that touches a base match is no find of its own.
     last = F.max(F.when(F.col("base"), F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
     after = F.min(F.when(F.col("base"), F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
     free = (F.coalesce(last, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
-    apart = stored(checked.withColumn("free", free).filter("base OR kind IS NULL OR free"), "finds")
-    learned = bootstrap(apart.filter("kind IS NOT NULL"))
-    named = apart.join(learned, "match", "left")
+    apart = stored(checked.withColumn("free", free).filter("base OR free"), "finds")
     kind = F.when(F.col("kind") == "other", F.col("found")).otherwise(F.col("kind"))
-    return named.select("row", "doc_id", kind.alias("kind"), "start", "end", "match", F.coalesce("base", F.lit(False)).alias("base"))
+    finds = apart.join(bootstrap(apart), "match", "left").select(
+        "row", kind.alias("kind"), "start", "end", "match", "base").filter("kind IS NOT NULL")
+    return spans.select("row", "doc_id").distinct().join(finds, "row", "left").select(
+        "row", "doc_id", "kind", "start", "end", "match", F.coalesce("base", F.lit(False)).alias("base"))
 
 
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
