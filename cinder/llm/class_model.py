@@ -20,6 +20,7 @@ CLASSES = 64
 TYPES, ENDINGS = 2048, 512
 FREQUENT = 1 << 17  # words whose counts every task holds; the counts of the others are joined
 SWEEPS = 6
+PARTS = 8
 END = np.uint64(0)  # the token that ends a text
 
 
@@ -154,9 +155,12 @@ def train(texts: DataFrame) -> tuple[DataFrame, ClassModel, int, int]:
     order = np.argsort(hashes)
     lexicon = Lexicon(hashes[order], top["n"].to_numpy(np.int64)[order], types[order])
     held = spark.sparkContext.broadcast(lexicon)
-    found = texts.select("text").mapInArrow(type_pairs(held), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = stored(texts.select("text").mapInArrow(type_pairs(held), "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n")), "pairs")
     pairs = np.zeros(TYPES * TYPES)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"]
+    for part in range(PARTS):  # the driver holds one part of the rows besides the matrix
+        rows = found.filter(F.col("pair") % PARTS == part).toArrow()
+        pairs[rows.column("pair").to_numpy()] = rows.column("n").to_numpy()
     pairs = pairs.reshape(TYPES, TYPES)
     classes = exchange(pairs)
     member = np.eye(CLASSES)[classes]
