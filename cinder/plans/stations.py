@@ -134,7 +134,8 @@ def station_pagerank(spark: SparkSession, folder: str, reset: float = 0.15, tol:
 
 def pagerank_edge_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Each internal trip edge weighted by 1 / its start station's out-degree."""
-    _, edges = _graph_edges(spark, folder)
+    stations, trips = _tables(spark, folder)
+    edges = G.internal_edges(trip_edges(trips), station_ids(stations))
     return G.transition_weights(edges).select("trip_id", "src", "dst", "weight")
 
 
