@@ -25,8 +25,8 @@ def character_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of CHARACTERS characters, and where each text's runs start (one more entry than texts)."""
     first = np.append(np.flatnonzero((texts.data & 0xC0) != 0x80), len(texts.data))
     starts, ends = first[:-CHARACTERS], first[CHARACTERS:]
-    text = np.searchsorted(texts.offsets, starts, "right")
-    inside = ends <= texts.offsets[np.minimum(text, len(texts))]
+    sizes = np.diff(np.searchsorted(first, texts.offsets))
+    inside = ends <= np.repeat(texts.offsets[1:], sizes)[:len(ends)]
     starts, ends = starts[inside], ends[inside]
     return span_hashes(texts.data, starts, ends), np.searchsorted(starts, texts.offsets)
 
@@ -37,6 +37,31 @@ def character_sets(texts: Texts) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(borders, borders[1:], strict=False)]
 
 
+def verified_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each non-empty set an index that all sets share which links of enough Jaccard similarity join.
+
+    One set at a time is compared with all later ones. Sets that are already
+    joined are not compared again, so many near copies take few steps.
+    """
+    root = np.arange(len(sets))
+    if len(sets) < 2:
+        return root
+    sizes = np.array([len(own) for own in sets])
+    borders = np.cumsum(sizes) - sizes
+    members, place = np.unique(np.concatenate(sets), return_inverse=True)
+    for row in range(len(sets) - 1):
+        later = np.arange(row + 1, len(sets))
+        if (root[later] == root[row]).all():
+            continue
+        marked = np.zeros(len(members), np.int64)
+        marked[place[borders[row]:borders[row + 1]]] = 1
+        shared = np.add.reduceat(marked[place[borders[row + 1]:]], borders[later] - borders[row + 1])
+        near = later[100 * shared >= percent * (sizes[row] + sizes[later] - shared)]
+        if len(near):
+            root[np.isin(root, root[near])] = root[row]
+    return root
+
+
 def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``group, id`` for each band of each line's MinHash signature."""
     for batch in batches:
@@ -57,7 +82,11 @@ def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @F.arrow_udf(BinaryType())
 def line_sketch(column: pa.Array) -> pa.Array:
     """The sketch of each line's character runs."""
-    return pa.array([sketch(own) for texts in pieces(column) for own in character_sets(texts)], pa.binary())
+    found = []
+    for texts in pieces(column):
+        hashes, borders = character_runs(texts)
+        found += [sketch(hashes[a:b]) for a, b in zip(borders, borders[1:], strict=False)]
+    return pa.array(found, pa.binary())
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -83,13 +112,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "_line")
     merged = stored(lines.groupBy(F.xxhash64("text").alias("id")).agg(
         F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"), F.any_value("text").alias("text")), "lines")
-    bands = merged.select("id", "text").mapInArrow(banded, "group long, id long")
+    bands = stored(merged.select("id", "text").mapInArrow(banded, "group long, id long"), "signatures")
     common = bands.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("group")
     shared = stored(bands.join(common, "group"), "bands")
     chosen = merged.join(shared.select("id").distinct(), "id").select("id", "text")
     clusters = maybe_similar(shared.join(chosen.select("id", line_sketch("text").alias("sketch")), "id"))
     members = clusters.withColumnRenamed("root", "group").join(merged.select("id", "text"), "id")
-    components = similar_within(members, character_sets, PERCENT)
+    components = similar_within(members, character_sets, PERCENT, verified_groups)
     joined = merged.drop("text").join(components, "id", "left").withColumn("root", F.coalesce("root", "id"))
     first = joined.groupBy("root").agg(F.min("place").alias("first"), F.sum("copies").alias("copies")).filter("copies > 1")
     known = joined.select("id", "root").join(first, "root").select("id", "first")

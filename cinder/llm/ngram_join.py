@@ -137,15 +137,15 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def links_within(to_sets, percent: int):
-    """A function from grouped rows ``group, id, text`` to links between similar texts of a group."""
+def links_within(to_sets, percent: int, compare=similar_groups):
+    """A function from grouped rows ``group, id, text`` to links between similar texts of a group, found by ``compare``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 1024):
             keys, ids = table.column(0).to_numpy(), table.column(1).to_numpy()
             sets = [own for texts in pieces(table.column(2).combine_chunks()) for own in to_sets(texts)]
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            root = np.concatenate([start + similar_groups(sets[start:stop], percent)
+            root = np.concatenate([start + compare(sets[start:stop], percent)
                                    for start, stop in zip(starts, np.append(starts[1:], len(keys)), strict=True)])
             moved = root != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
@@ -153,10 +153,10 @@ def links_within(to_sets, percent: int):
     return link
 
 
-def similar_within(rows: DataFrame, to_sets, percent: int) -> DataFrame:
+def similar_within(rows: DataFrame, to_sets, percent: int, compare=similar_groups) -> DataFrame:
     """``id, root``: components of truly similar texts within the clusters of ``group, id, text``."""
     dealt = by_group(in_blocks(rows, "group", "id"), "group").select("group", "id", "text")
-    return connected(dealt.mapInArrow(links_within(to_sets, percent), "a long, b long"))
+    return connected(dealt.mapInArrow(links_within(to_sets, percent, compare), "a long, b long"))
 
 
 def word_sets(length: int):
