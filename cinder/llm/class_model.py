@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.bytetext import Texts, mix, pieces, words
-from cinder.llm.storage import remainder_of_id, stored
+from cinder.llm.storage import in_small_batches, remainder_of_id, stored
 from cinder.sources.tables import load_table
 
 CLASSES = 64
@@ -143,7 +143,7 @@ def train(texts: DataFrame) -> tuple[DataFrame, ClassModel, int, int]:
     Every text counts in full. The driver gets the FREQUENT most frequent
     words and at most TYPES x TYPES counts of neighbouring types, however large the corpus.
     """
-    spark = texts.sparkSession
+    spark = in_small_batches(texts).sparkSession
     counts = stored(texts.select("text").mapInArrow(word_counts, "word long, ending long, n long").groupBy("word").agg(
         F.max("ending").alias("ending"), F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.bytetext import LETTERS_DIGITS, Texts, Words, pieces, words
+from cinder.llm.storage import in_small_batches
 from cinder.sources.tables import load_table
 
 WINDOW = 10
@@ -160,7 +161,7 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop:
     letters, digits and non-ASCII characters, without regard to the case of A
     to Z. Null and empty texts have no words and match nothing.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     result = spark.createDataFrame([], "doc_id long, item_id string, kind string, position long")
     for block in item_blocks(items):
         held = spark.sparkContext.broadcast((block["id"].to_numpy(), item_phrases(list(block["text"]), window)))
@@ -200,7 +201,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     the phrases of the benchmark, which reaches the tasks in blocks of bounded
     size. No text is shuffled.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     columns = [F.col(c) for c in docs.columns if c not in ("n_words", "n_hit", "hit_items")]
     marked = docs.select(*columns, F.struct(
         F.lit(0).cast("long").alias("n_words"), F.array().cast("array<long>").alias("words"),

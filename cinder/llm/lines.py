@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType
 from cinder.llm.bytetext import Texts, mix, pieces, span_hashes
 from cinder.llm.groups import maybe_similar, sketch
 from cinder.llm.ngram_join import similar_within
-from cinder.llm.storage import stored
+from cinder.llm.storage import in_small_batches, stored
 from cinder.sources.tables import load_table
 
 CHARACTERS, PERCENT = 8, 80
@@ -105,7 +105,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     exact similarities decide.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    rows = docs.select(*columns).withColumn("_row", F.monotonically_increasing_id())
+    rows = in_small_batches(docs).select(*columns).withColumn("_row", F.monotonically_increasing_id())
     split = F.split("text", "\n", -1)
     lines = rows.select("_row", "doc_id", F.posexplode(split).alias("_line", "text")).filter(F.length("text") >= CHARACTERS)
     # Nulls sort first in structs, so a flag puts null ids last.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinder.llm.bytetext import Texts, pieces, shingle_set, words
 from cinder.llm.groups import by_group, connected, in_blocks, maybe_similar, sketch, whole_groups
-from cinder.llm.storage import stored
+from cinder.llm.storage import in_small_batches, stored
 from cinder.sources.tables import load_table
 
 WORDS, PERCENT = 4, 85
@@ -246,7 +246,7 @@ def similar_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCE
     4. Each cluster's sets are compared exactly in prefix trees, in pairs of
        blocks if there are many.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("_set", describe(length)("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").withColumn("_set", describe(length)("text"))
     known = stored(texts.select("doc_id", "_set.*"), "sets")
     signed = docs.select("text").mapInArrow(signatures(length, percent), "id long, token long")
     common = signed.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.bytetext import PIECE_BYTES, Texts, pieces, span_hashes
+from cinder.llm.storage import in_small_batches
 from cinder.sources.tables import load_table
 
 WINDOW = 2048
@@ -232,7 +233,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, PIECES)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, PIECES)
 
 
 def default_vocabulary() -> str:

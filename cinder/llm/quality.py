@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.bytetext import Texts, pieces
-from cinder.llm.storage import remainder_of_id
+from cinder.llm.storage import in_small_batches, remainder_of_id
 from cinder.sources.tables import load_table
 
 CHUNK, STEP = 512, 448  # bytes of a chunk, and from one chunk's start to the next
@@ -149,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
     judged = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
     lowest = [judged.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
     picked = lowest[0].unionByName(lowest[1])
-    texts = (docs.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.max("label").alias("label"), F.max("text").alias("text"))
+    texts = (in_small_batches(docs).join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.max("label").alias("label"), F.max("text").alias("text"))
              .select(F.col("label").cast("int"), "text"))
     rows = texts.mapInArrow(training_chunks, "label int, chunks binary").collect()
     rows.sort(key=lambda row: (row["label"], bytes(row["chunks"])))
@@ -178,7 +178,7 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     texts get equal scores.
     """
     held = docs.sparkSession.sparkContext.broadcast(network.parts)
-    return docs.withColumn("score", scorer(held)("text"))
+    return in_small_batches(docs).withColumn("score", scorer(held)("text"))
 
 
 def trained_on(spark: SparkSession, docs: DataFrame, folder: str) -> Network:

@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from cinder.session import fresh_folder
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, which from now on reaches Python in batches of about 4 MB.
+
+    Otherwise thousands of long texts at once can fill an executor's memory.
+    This is a setting of the session, changes no result, and gives way to a
+    value that the session already has.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES, "4m")
+    return docs
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
