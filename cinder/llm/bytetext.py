@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in pieces of about this many bytes; a longer text is a piece of its own.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.llm.bytetext import Texts, mix, pieces, words
+from cinder.llm.bytetext import PIECE_BYTES, Texts, mix, pieces, words
 from cinder.llm.storage import in_small_batches, remainder_of_id, stored
 from cinder.sources.tables import load_table
 
@@ -57,7 +57,7 @@ class Lexicon:
 def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``word, ending, n`` of each piece of texts."""
     for batch in batches:
-        for texts in pieces(batch.column(0)):
+        for texts in pieces(batch.column(0), 4 * PIECE_BYTES):
             hashes, endings, _ = tokens(texts)
             found, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(endings[first]), pa.array(counts)], ["word", "ending", "n"])
@@ -68,7 +68,7 @@ def type_pairs(held: Broadcast):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in pieces(batch.column(0)):
+            for texts in pieces(batch.column(0), 4 * PIECE_BYTES):
                 hashes, endings, _ = tokens(texts)
                 types = held.value.look_up(hashes, endings)[1]
                 pairs, counts = np.unique(np.append(0, types[:-1]) * TYPES + types, return_counts=True)
@@ -182,7 +182,7 @@ def partial_scores(held: Broadcast):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
         for batch in batches:
-            for texts in pieces(batch.column(1)):
+            for texts in pieces(batch.column(1), 4 * PIECE_BYTES):
                 hashes, endings, borders = tokens(texts)
                 counts, types = model.lexicon.look_up(hashes, endings)
                 classes = model.classes[types]

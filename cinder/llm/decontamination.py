@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.llm.bytetext import LETTERS_DIGITS, Texts, Words, pieces, words
+from cinder.llm.bytetext import LETTERS_DIGITS, PIECE_BYTES, Texts, Words, pieces, words
 from cinder.llm.storage import in_small_batches
 from cinder.sources.tables import load_table
 
@@ -145,7 +145,7 @@ def phrase_finder(phrases: Broadcast):
 
     @F.arrow_udf(HITS)
     def look_up(column: pa.Array) -> pa.Array:
-        parts = [piece_hits(texts, *phrases.value) for texts in pieces(column)]
+        parts = [piece_hits(texts, *phrases.value) for texts in pieces(column, 4 * PIECE_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], HIT_TYPE)
 
     return look_up
@@ -169,7 +169,7 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop:
         def matches(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             ids, by_length = held.value
             for batch in batches:
-                for texts in pieces(batch.column(1)):
+                for texts in pieces(batch.column(1), 4 * PIECE_BYTES):
                     found = words(texts, LETTERS_DIGITS)
                     index = PositionalIndex(found)
                     keys = batch.column(0).slice(texts.first, len(texts))

@@ -220,7 +220,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
             placed[item] = placed.get(item, 0) + length
             if placed[item] == len(ids) // 4:
                 del held[item], placed[item]
-            if size > 1 << 21:
+            if size > 1 << 19:
                 yield table(rows)
                 rows, size = [], 0
         if rows:
