@@ -72,11 +72,14 @@ def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             ids = batch.column(0).slice(texts.first, len(texts)).to_numpy()[full]
+            groups = np.empty((len(full), BANDS), np.uint64)
             for band in range(BANDS):
                 group = np.full(len(full), band, np.uint64)
                 for factor in MULTIPLIERS[band * ROWS:(band + 1) * ROWS]:
                     group = mix((group << np.uint64(1)) ^ mix(np.minimum.reduceat(short * factor, borders[full]) + group))
-                yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(ids)], ["group", "id"])
+                groups[:, band] = group
+            # Equal ids next to each other take little room when stored.
+            yield pa.RecordBatch.from_arrays([pa.array(groups.reshape(-1).view(np.int64)), pa.array(np.repeat(ids, BANDS))], ["group", "id"])
 
 
 @F.arrow_udf(BinaryType())
