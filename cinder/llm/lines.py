@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from cinder.llm.bytetext import Texts, mix, pieces, span_hashes
 from cinder.llm.groups import maybe_similar, sketch
@@ -17,7 +15,7 @@ from cinder.llm.storage import in_small_batches, stored
 from cinder.sources.tables import load_table
 
 CHARACTERS, PERCENT = 8, 80
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 8, 3
 MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -62,24 +60,25 @@ def verified_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``group, id`` for each band of each line's MinHash signature."""
-    for batch in batches:
-        for texts in pieces(batch.column(1)):
-            hashes, borders = character_runs(texts)
-            full = np.flatnonzero(np.diff(borders))
-            if not len(full):
-                continue
-            short = (hashes >> np.uint64(32)).astype(np.uint32)
-            ids = batch.column(0).slice(texts.first, len(texts)).to_numpy()[full]
-            groups = np.empty((len(full), BANDS), np.uint64)
-            for band in range(BANDS):
-                group = np.full(len(full), band, np.uint64)
-                for factor in MULTIPLIERS[band * ROWS:(band + 1) * ROWS]:
-                    group = mix((group << np.uint64(1)) ^ mix(np.minimum.reduceat(short * factor, borders[full]) + group))
-                groups[:, band] = group
-            # Equal ids next to each other take little room when stored.
-            yield pa.RecordBatch.from_arrays([pa.array(groups.reshape(-1).view(np.int64)), pa.array(np.repeat(ids, BANDS))], ["group", "id"])
+@F.arrow_udf(ArrayType(LongType()))
+def signature(column: pa.Array) -> pa.Array:
+    """One hash for each band of a line's MinHash signature; a line shorter than a run has none."""
+    found, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for texts in pieces(column):
+        hashes, borders = character_runs(texts)
+        full = np.flatnonzero(np.diff(borders))
+        counts.append(BANDS * (np.diff(borders) > 0))
+        if not len(full):
+            continue
+        short = (hashes >> np.uint64(32)).astype(np.uint32)
+        groups = np.empty((len(full), BANDS), np.uint64)
+        for band in range(BANDS):
+            group = np.full(len(full), band, np.uint64)
+            for factor in MULTIPLIERS[band * ROWS:(band + 1) * ROWS]:
+                group = mix((group << np.uint64(1)) ^ mix(np.minimum.reduceat(short * factor, borders[full]) + group))
+            groups[:, band] = group
+        found.append(groups.reshape(-1).view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(found)))
 
 
 @F.arrow_udf(BinaryType())
@@ -104,7 +103,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     order whenever it is read, as stored tables do.
 
     Equal lines are merged before anything is compared. MinHash bands find
-    candidates: a pair at 0.8 is missed once in 200 times. Sketches and then
+    candidates: a pair at 0.8 is missed once in 300 times. Sketches and then
     exact similarities decide.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
@@ -114,15 +113,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     # Nulls sort first in structs, so a flag puts null ids last.
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "_line")
     merged = stored(lines.groupBy(F.xxhash64("text").alias("id")).agg(
-        F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"), F.any_value("text").alias("text")), "lines")
-    bands = stored(merged.select("id", "text").mapInArrow(banded, "group long, id long"), "signatures")
-    common = bands.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("group")
-    shared = stored(bands.join(common, "group"), "bands")
+        F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"), F.any_value("text").alias("text"))
+                    .withColumn("bands", signature("text")), "lines")
+    signed = merged.select(F.explode("bands").alias("group"), "id")
+    common = signed.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("group")
+    shared = stored(signed.join(common, "group"), "bands")
     chosen = merged.join(shared.select("id").distinct(), "id").select("id", "text")
     clusters = maybe_similar(shared.join(chosen.select("id", line_sketch("text").alias("sketch")), "id"))
     members = clusters.withColumnRenamed("root", "group").join(merged.select("id", "text"), "id")
     components = similar_within(members, character_sets, PERCENT, verified_groups)
-    joined = merged.drop("text").join(components, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    joined = merged.drop("text", "bands").join(components, "id", "left").withColumn("root", F.coalesce("root", "id"))
     first = joined.groupBy("root").agg(F.min("place").alias("first"), F.sum("copies").alias("copies")).filter("copies > 1")
     known = joined.select("id", "root").join(first, "root").select("id", "first")
     dropped = (lines.select("_row", "_line", F.xxhash64("text").alias("id")).join(known, "id")
