@@ -94,11 +94,24 @@ class Words:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span, the same wherever the span lies."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """A hash of the bytes of each span, the same wherever the span lies.
+
+    Starts and ends must both be in order. Spans are taken a piece of ``data``
+    at a time, so that long texts need little room beyond the result.
+    """
+    found = np.empty(len(starts), np.uint64)
+    row = 0
+    while row < len(starts):
+        low = starts[row]
+        stop = max(row + 1, int(np.searchsorted(ends, low + PIECE_BYTES, "right")))
+        part = data[low:ends[stop - 1]]
+        up, down = _power_tables(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_VALUES[part] * up[:len(part)], out=sums[1:])
+        first, end = starts[row:stop] - low, ends[row:stop] - low
+        found[row:stop] = (sums[end] - sums[first]) * down[first]
+        row = stop
+    return mix(found)
 
 
 def words(texts: Texts, accepted: np.ndarray = NOT_SPACE) -> Words:

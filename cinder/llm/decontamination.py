@@ -103,15 +103,15 @@ def item_phrases(texts: list[str | None], window: int = WINDOW) -> dict[int, tup
 
 
 def item_blocks(items: DataFrame) -> Iterator[pd.DataFrame]:
-    """The benchmark in blocks of bounded size, read one partition at a time."""
-    held, size = [], 0
+    """The benchmark in blocks of bounded size, read one partition at a time; an empty one is one empty block."""
+    held, size, count = [], 0, 0
     for row in items.select(F.col("item_id").cast("string").alias("id"), "text").toLocalIterator():
         held.append((row["id"], row["text"]))
         size += len(row["text"] or "") // 2 + 1
         if size >= PHRASES_PER_PASS:
             yield pd.DataFrame(held, columns=["id", "text"])
-            held, size = [], 0
-    if held:
+            held, size, count = [], 0, count + 1
+    if held or not count:
         yield pd.DataFrame(held, columns=["id", "text"])
 
 
@@ -206,7 +206,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     marked = docs.select(*columns, F.struct(
         F.lit(0).cast("long").alias("n_words"), F.array().cast("array<long>").alias("words"),
         F.array().cast("array<string>").alias("items")).alias("_hits"))
-    for block in [pd.DataFrame({"id": [], "text": []}, dtype=object), *item_blocks(items)]:
+    for block in item_blocks(items):
         held = spark.sparkContext.broadcast((block["id"].to_numpy(), item_phrases(list(block["text"]), window)))
         found = marked.withColumn("_found", phrase_finder(held)("text"))
         marked = found.select(*columns, F.struct(

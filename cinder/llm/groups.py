@@ -49,16 +49,17 @@ def connected(links: DataFrame) -> DataFrame:
     """``id, root``: the components of a graph given as links ``a, b`` between long ids.
 
     Every id on a link gets the same ``root``, some id of its component; ids
-    without links to others are absent. Each round first joins the links that
-    lie in one batch. Then it moves every id to the lowest of its neighbours
-    and itself, and goes on with the links between different ones. Every
+    without links to others are absent. Each round moves every id to the
+    lowest of its neighbours and itself, goes on with the links between
+    different ones, and joins those that lie in one batch. Every
     second round takes the ids in a new random order, which leaves a fraction
     of them, so the rounds grow with the logarithm of the longest chain.
     Minima are taken before rows are exchanged, and each round is written to
     the shared folder.
     """
     joined = lambda pairs: stored(pairs.filter("a <> b").mapInArrow(spanning_links, "a long, b long").distinct(), "links")
-    edges = joined(links.select(F.col("a").cast("long"), F.col("b").cast("long")))
+    # The links often come out of Python. A second Python step in the same task would need a worker of its own.
+    edges = stored(links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a <> b").distinct(), "links")
     labels, turn = None, 0
     while labels is None or not edges.isEmpty():
         turn += 1

@@ -246,8 +246,8 @@ def similar_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCE
     4. Each cluster's sets are compared exactly in prefix trees, in pairs of
        blocks if there are many.
     """
-    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").withColumn("_set", describe(length)("text"))
-    known = stored(texts.select("doc_id", "_set.*"), "sets")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_text"))
+    known = stored(texts.withColumn("_set", describe(length)("text")).select("doc_id", "_text", "_set.*"), "sets")
     signed = docs.select("text").mapInArrow(signatures(length, percent), "id long, token long")
     common = signed.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     repeated = signed.join(common, "token").distinct()
@@ -259,8 +259,9 @@ def similar_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCE
                   .filter(F.col("_rank") >= 1 + F.floor(partner / 10)).select("id", "token"), "keys")
     shared = keys.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("token")
     keys = keys.join(shared, "token")
-    wanted = keys.select("id").distinct()
-    chosen = stored(texts.select("_set.id", "text").join(wanted, "id").groupBy("id").agg(F.max("text").alias("text")), "texts")
+    # One text stands for each set. Its hash finds it again without another pass through Python.
+    wanted = known.join(keys.select("id").distinct(), "id").groupBy("id").agg(F.min("_text").alias("_text"))
+    chosen = stored(texts.join(wanted, "_text").groupBy("id").agg(F.max("text").alias("text")), "texts")
     drawn = chosen.select("id", sketches(length)("text").alias("sketch"))
     clusters = maybe_similar(keys.join(drawn, "id").withColumnRenamed("token", "group"))
     members = clusters.withColumnRenamed("root", "group").join(chosen, "id")

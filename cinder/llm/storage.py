@@ -27,10 +27,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like a checkpoint, survives the loss of executors,
-    and takes less room than one because Parquet compresses columns.
+    and takes less room than one because Parquet compresses columns, here with Zstandard.
     """
     path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
