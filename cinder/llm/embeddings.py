@@ -52,12 +52,16 @@ def buckets(vectors: np.ndarray, labels: np.ndarray, tables: int = TABLES) -> np
 
 
 def first_meeting(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The first bucket in which each pair of vectors meets, one of them in its own bucket."""
+    """The bucket in which each pair of vectors is counted, whichever of the two comes first.
+
+    In the first table where one finds the other's own bucket, it is that
+    bucket, or the lower number if each finds the other's.
+    """
     best = np.zeros(len(left), np.uint64)
     for table in range(left.shape[1] - 1, -1, -1):
-        for own, other in ((left, right), (right, left)):
-            met = (own[:, table, :1] == other[:, table]).any(axis=1)
-            best[met] = own[met, table, 0]
+        own = left[:, table, 0], right[:, table, 0]
+        met = [(a[:, None] == other[:, table]).any(axis=1) for a, other in zip(own, (right, left), strict=True)]
+        best = np.where(met[0] & met[1], np.minimum(*own), np.where(met[0], own[0], np.where(met[1], own[1], best)))
     return best
 
 

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinder.llm import class_model, decontamination, embeddings, lines, ngram_join, packing, private, quality, reputation, sharding
 
@@ -111,6 +112,18 @@ def test_vectors(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_vector_links_count_once_in_any_order(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    rows = []
+    for i in range(200):
+        vector = random.standard_normal(64)
+        rows += [(2 * i, vector.tolist(), 0), (2 * i + 1, (vector + 0.25 * random.standard_normal(64)).tolist(), 0)]
+    # Rows of a group arrive in an order of their own in each group.
+    monkeypatch.setattr(embeddings, "by_group", lambda df, group: df.repartition(group).sortWithinPartitions(group, F.xxhash64(group, "id")))
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(5))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(i, 1, i - i % 2) for i in range(400)}
+
+
 def test_base_patterns_and_learned_identifiers(spark):
     # Invented contacts: known addresses teach the words before them, which then reveal a member number.
     known = [(i, f"é my contact: user{i}@mail.example.com and 10.0.0.{i}") for i in range(1, 40)]
