@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.bytetext import PIECE_BYTES, Texts, mix, pieces, words
-from cinder.llm.storage import in_small_batches, remainder_of_id, stored
+from cinder.llm.storage import in_small_batches, numbered, remainder_of_id, stored
 from cinder.sources.tables import load_table
 
 CLASSES = 64
@@ -207,15 +207,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, V of them distinct. ``score`` is the log10 probability under the
     class model: the chance of each token's class after the one before, times
     (c + 1) over the class's tokens, distinct words and one. Dividing it by
-    the number of tokens gives the perplexity's logarithm. ``docs`` must give
-    its rows in the same order whenever it is read.
+    the number of tokens gives the perplexity's logarithm.
 
     The counts of frequent words are in every task. Those of the others are
     joined, so no task holds the vocabulary.
     """
     spark = docs.sparkSession
     counts, model, total, distinct = train(training)
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     partial = stored(rows.select("_row", "text").mapInArrow(
         partial_scores(spark.sparkContext.broadcast(model)),
         "row long, n_tokens long, n_known long, counts double, paths double, rare array<long>"), "scores")

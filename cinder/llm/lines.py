@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType
 from cinder.llm.bytetext import Texts, mix, pieces, span_hashes
 from cinder.llm.groups import maybe_similar, sketch
 from cinder.llm.ngram_join import similar_within
-from cinder.llm.storage import in_small_batches, stored
+from cinder.llm.storage import in_small_batches, numbered, stored
 from cinder.sources.tables import load_table
 
 CHARACTERS, PERCENT = 8, 80
@@ -99,15 +99,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     first stays, in the order of ``doc_id`` and then of the table; ids that
     are null come last. Lines shorter than a run have nothing to compare and
     stay. A null text stays null, without lines. Columns of ``docs`` named
-    like the new ones are replaced. ``docs`` must give its rows in the same
-    order whenever it is read, as stored tables do.
+    like the new ones are replaced.
 
     Equal lines are merged before anything is compared. MinHash bands find
     candidates: a pair at 0.8 is missed once in 300 times. Sketches and then
     exact similarities decide.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    rows = in_small_batches(docs).select(*columns).withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(in_small_batches(docs).select(*columns))
     split = F.split("text", "\n", -1)
     lines = rows.select("_row", "doc_id", F.posexplode(split).alias("_line", "text")).filter(F.length("text") >= CHARACTERS)
     # Nulls sort first in structs, so a flag puts null ids last.

@@ -34,6 +34,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, written once.
+
+    Numbers made anew in each scan would change with the way Spark splits the
+    files, which depends on the executors it has at that moment.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def remainder_of_id(column: str, modulus: int):
     """crc32 of an id's text modulo ``modulus``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % modulus

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm import decontamination, lines, ngram_join, packing, quality
-from cinder.llm.storage import stored
+from cinder.llm.storage import numbered, stored
 from cinder.sources.tables import load_table
 
 
@@ -29,7 +29,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group joined by similar n-gram sets, and all that have no words."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
     return rows.join(first, "_row", "left_semi").select(docs.columns)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cinder.llm import class_model, decontamination, embeddings, lines, ngram_join, packing, private, quality, reputation, sharding
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "né", "tu") for b in ("ra", "sel", "dor", "vin", "pa", "qu")]
@@ -185,6 +186,25 @@ def test_class_model(docs, texts, nothing):
     assert {r.n_known for r in untrained} == {0} and len(untrained) == len(texts)
 
 
+@pytest.mark.parametrize("step", [
+    lines.drop_repeated_lines,
+    lambda docs: class_model.score_texts(docs, docs),
+    lambda docs: corpus_pipeline.keep_one_of_similar(docs.sparkSession, docs, ""),
+], ids=["lines", "scores", "similar"])
+def test_rows_are_found_again_when_files_are_split_anew(spark, docs, tmp_path, step):
+    docs.repartition(4).write.parquet(str(tmp_path / "docs"))
+    splits, found = "spark.sql.files.minPartitionNum", []
+    try:
+        for later in ("1", "100"):
+            spark.conf.set(splits, "1")
+            made = step(spark.read.parquet(str(tmp_path / "docs")))
+            spark.conf.set(splits, later)
+            found.append(sorted(str([round(v, 6) if isinstance(v, float) else v for v in row]) for row in made.collect()))
+    finally:
+        spark.conf.unset(splits)
+    assert found[0] == found[1]
+
+
 def test_quality_network(spark, nothing):
     good = [(i, " ".join(sentence(i, 60)) + ".") for i in range(150)]
     bad = [(1000 + i, "!! ".join(sentence(i, 60)).upper()) for i in range(150)]
