@@ -28,9 +28,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group joined by similar n-gram sets, and all that have no words."""
+    """The first document of each group joined by five-word runs with a similarity of 0.8, and all that have no words."""
     rows = numbered(docs)
-    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), length=5, percent=80)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
     return rows.join(first, "_row", "left_semi").select(docs.columns)
 

@@ -205,6 +205,12 @@ def test_rows_are_found_again_when_files_are_split_anew(spark, docs, tmp_path, s
     assert found[0] == found[1]
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
+    text = [f"word{i}" for i in range(120)]
+    docs = spark.createDataFrame([(1, " ".join(text[:100])), (2, " ".join(text)), (3, " ".join(text[60:]))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs.coalesce(1), "").collect()} == {1, 3}
+
+
 def test_quality_network(spark, nothing):
     good = [(i, " ".join(sentence(i, 60)) + ".") for i in range(150)]
     bad = [(1000 + i, "!! ".join(sentence(i, 60)).upper()) for i in range(150)]
