@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.bytetext import PIECE_BYTES, Texts, mix, pieces, words
+from cinder.llm.groups import by_group, whole_groups
 from cinder.llm.storage import in_small_batches, numbered, remainder_of_id, stored
 from cinder.sources.tables import load_table
 
 CLASSES = 64
 # The clustering moves TYPES types: the end, the most frequent words, and ENDINGS groups of the other words by their last bytes.
+# Each of these other words then gets the class that its own neighbours make most likely.
 TYPES, ENDINGS = 2048, 512
-FREQUENT = 1 << 17  # words whose counts every task holds; the counts of the others are joined
+FREQUENT = 1 << 17  # words whose counts and classes every task holds; those of the others are joined
 SWEEPS = 6
 PARTS = 8
 END = np.uint64(0)  # the token that ends a text
@@ -38,29 +40,32 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Lexicon:
-    """Frequent words in order of their hashes, with their counts and their types (-1: by their ending)."""
+    """Frequent words in order of their hashes, with their counts and their types or classes (-1: none)."""
 
     words: np.ndarray
     counts: np.ndarray
-    types: np.ndarray
+    kinds: np.ndarray
 
-    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of tokens, 0 for those not held, and types of all."""
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts and kinds of tokens, 0 and -1 for those not held; the end is of kind 0."""
         at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
         held = self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
-        counts, types = np.zeros(len(hashes), np.int64), np.full(len(hashes), -1)
-        counts[held], types[held] = self.counts[at[held]], self.types[at[held]]
-        types = np.where(types >= 0, types, TYPES - ENDINGS + endings)
-        return counts, np.where(hashes == END, 0, types)
+        counts, kinds = np.zeros(len(hashes), np.int64), np.full(len(hashes), -1)
+        counts[held], kinds[held] = self.counts[at[held]], self.kinds[at[held]]
+        return counts, np.where(hashes == END, 0, kinds)
+
+    def types(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Types of tokens: words without one of their own have that of their ending."""
+        kinds = self.look_up(hashes)[1]
+        return np.where(kinds >= 0, kinds, TYPES - ENDINGS + endings)
 
 
 def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``word, ending, n`` of each piece of texts."""
+    """``word, n`` of each piece of texts."""
     for batch in batches:
         for texts in pieces(batch.column(0), 4 * PIECE_BYTES):
-            hashes, endings, _ = tokens(texts)
-            found, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(endings[first]), pa.array(counts)], ["word", "ending", "n"])
+            found, counts = np.unique(tokens(texts)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
 def type_pairs(held: Broadcast):
@@ -70,13 +75,50 @@ def type_pairs(held: Broadcast):
         for batch in batches:
             for texts in pieces(batch.column(0), 4 * PIECE_BYTES):
                 hashes, endings, _ = tokens(texts)
-                types = held.value.look_up(hashes, endings)[1]
+                types = held.value.types(hashes, endings)
                 pairs, counts = np.unique(np.append(0, types[:-1]) * TYPES + types, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
     return count
 
 
+def neighbours(held: Broadcast, classes: np.ndarray):
+    """A function from texts to ``word, around, n``: the classes around each word without a type of its own.
+
+    ``around`` is the class before the word times CLASSES, plus the class after it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in pieces(batch.column(0), 4 * PIECE_BYTES):
+                hashes, endings, _ = tokens(texts)
+                types = held.value.types(hashes, endings)
+                own = np.append(0, classes[types])
+                at = np.flatnonzero(types >= TYPES - ENDINGS)  # never the last token, which is an end
+                found = pa.table({"word": hashes[at].view(np.int64), "around": own[at] * CLASSES + own[at + 2]})
+                counted = found.group_by(["word", "around"], use_threads=False).aggregate([([], "count_all")])
+                yield from counted.select(["word", "around", "count_all"]).rename_columns(["word", "around", "n"]).to_batches()
+
+    return count
+
+
+def likeliest_classes(after: np.ndarray, before: np.ndarray):
+    """A function from grouped rows ``word, around, n`` to ``word, n, class``.
+
+    ``after`` and ``before`` have the log likelihood of each class (the columns) after and before another (the rows).
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            words_, around, n = (table.column(i).to_numpy() for i in range(3))
+            starts = np.flatnonzero(np.append(True, words_[1:] != words_[:-1]))
+            value = np.add.reduceat(n[:, None] * (after[around // CLASSES] + before[around % CLASSES]), starts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(words_[starts]), pa.array(np.add.reduceat(n, starts)), pa.array(np.argmax(value, axis=1))], ["word", "n", "class"])
+
+    return choose
+
+
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """Classes of types that make the type pairs likely.
 
@@ -127,34 +169,94 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
+def open_steps(hashes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
+    """Which tokens' steps from the token before need a class that the task lacks, and these steps.
+
+    A code is a class, or -1 minus the class of its ending for a word not held.
+    The steps have the hashes of words not held, and 0 for others.
+    """
+    before, last = np.append(0, codes[:-1]), np.append(END, hashes[:-1])
+    at = np.flatnonzero((codes < 0) | (before < 0))
+    before, own, last, word = before[at], codes[at], last[at], hashes[at]
+    return at, pa.StructArray.from_arrays([
+        pa.array(np.where(before < 0, last, END).view(np.int64)), pa.array(np.where(own < 0, word, END).view(np.int64)),
+        pa.array(before), pa.array(own)], ["a", "b", "before", "own"])
+
+
+STEP = "a long, b long, before long, own long"
+
+
+def closed_steps(steps: DataFrame, known: DataFrame) -> DataFrame:
+    """``steps`` with the classes ``before`` and ``own``, and the count ``n`` of a second word that was not held.
+
+    Only words not held are joined, so common ones gather no rows.
+    """
+    first = known.select(F.col("word").alias("a"), F.col("class").alias("_a"))
+    second = known.select(F.col("word").alias("b"), F.col("class").alias("_b"), F.col("n"))
+    left = steps.filter("before < 0").join(first, "a", "left").withColumn("before", F.coalesce("_a", -1 - F.col("before"))).drop("a", "_a")
+    left = left.unionByName(steps.filter("before >= 0").drop("a"))
+    right = left.filter("own < 0").join(second, "b", "left").withColumn("own", F.coalesce("_b", -1 - F.col("own"))).drop("b", "_b")
+    return right.unionByName(left.filter("own >= 0").drop("b").withColumn("n", F.lit(None).cast("long")))
+
+
 @dataclass
 class ClassModel:
-    """Classes of types, log10 class transitions, and what a word's count is divided by in its class."""
+    """Classes of frequent words and of endings, log10 class transitions, and what a word's count is divided by in its class."""
 
     lexicon: Lexicon
-    classes: np.ndarray
+    endings: np.ndarray
     transitions: np.ndarray
     totals: np.ndarray
 
+    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of tokens, 0 for those not held, and codes as ``open_steps`` takes them."""
+        counts, classes = self.lexicon.look_up(hashes)
+        return counts, np.where(classes >= 0, classes, -1 - self.endings[endings])
+
+
+def class_steps(held: Broadcast):
+    """A function from texts to counts of class steps, with null keys, and to each step that is open."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for texts in pieces(batch.column(0), 4 * PIECE_BYTES):
+                hashes, endings, _ = tokens(texts)
+                codes = held.value.look_up(hashes, endings)[1]
+                at, steps = open_steps(hashes, codes)
+                total += np.bincount(np.delete(np.append(0, codes[:-1]) * CLASSES + codes, at), minlength=len(total))
+                yield pa.RecordBatch.from_arrays([*steps.flatten(), pa.array(np.ones(len(at), np.int64))], ["a", "b", "before", "own", "times"])
+        pairs = np.flatnonzero(total)
+        none = pa.nulls(len(pairs), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(pairs // CLASSES), pa.array(pairs % CLASSES), pa.array(total[pairs])],
+                                         ["a", "b", "before", "own", "times"])
+
+    return count
+
+
+def log_shares(table: np.ndarray) -> np.ndarray:
+    """log10 of each class's share among those that follow a class, none of them zero."""
+    return np.log10((table + 0.5) / (table + 0.5).sum(axis=1, keepdims=True))
+
 
 def train(texts: DataFrame) -> tuple[DataFrame, ClassModel, int, int]:
-    """Word counts ``word, ending, n``, the model, and how many tokens and distinct tokens ``text`` has.
+    """``word, n, class`` of words without a type, the model, and how many tokens and distinct tokens ``text`` has.
 
-    Every text counts in full. The driver gets the FREQUENT most frequent
-    words and at most TYPES x TYPES counts of neighbouring types, however large the corpus.
+    Every text counts in full, and every word has a class learned from its
+    neighbours. The driver gets the FREQUENT most frequent words and at most
+    TYPES x TYPES counts of neighbouring types, however large the corpus.
     """
     spark = in_small_batches(texts).sparkSession
-    counts = stored(texts.select("text").mapInArrow(word_counts, "word long, ending long, n long").groupBy("word").agg(
-        F.max("ending").alias("ending"), F.sum("n").alias("n")), "words")
+    counts = stored(texts.select("text").mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
-    types = np.full(len(top), -1)
+    hashes, numbers = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    types = np.where(hashes == END, 0, -1)
     named = np.flatnonzero(hashes != END)[:TYPES - ENDINGS - 1]
     types[named] = 1 + np.arange(len(named))
-    order = np.argsort(hashes)
-    lexicon = Lexicon(hashes[order], top["n"].to_numpy(np.int64)[order], types[order])
-    held = spark.sparkContext.broadcast(lexicon)
+    typed = np.flatnonzero(types >= 0)
+    typed = typed[np.argsort(hashes[typed])]
+    held = spark.sparkContext.broadcast(Lexicon(hashes[typed], numbers[typed], types[typed]))
     found = stored(texts.select("text").mapInArrow(type_pairs(held), "pair long, n long").groupBy("pair").agg(
         F.sum("n").alias("n")), "pairs")
     pairs = np.zeros(TYPES * TYPES)
@@ -164,16 +266,27 @@ def train(texts: DataFrame) -> tuple[DataFrame, ClassModel, int, int]:
     pairs = pairs.reshape(TYPES, TYPES)
     classes = exchange(pairs)
     member = np.eye(CLASSES)[classes]
-    table = member.T @ pairs @ member + 0.5
-    # Words by class: those of the lexicon with a type of their own, the others by their endings.
-    named_words = lexicon.types >= 0
-    by_ending = counts.filter(F.col("ending") >= 0).groupBy("ending").agg(F.count(F.lit(1)).alias("size")).toPandas()
-    sizes = np.zeros(TYPES)
-    sizes[TYPES - ENDINGS + by_ending["ending"].to_numpy(np.int64)] = by_ending["size"]
-    sizes[0] = 1
-    sizes[lexicon.types[named_words]] = 1  # these are counted with their endings once more, which only adds to the room for new words
-    return counts, ClassModel(lexicon, classes, np.log10(table / table.sum(axis=1, keepdims=True)),
-                              np.log10(member.T @ pairs.sum(axis=0) + member.T @ sizes + 1)), int(total), int(distinct)
+    table = member.T @ pairs @ member
+    shares = log_shares(table)
+    after = shares - np.log10(table.sum(axis=0) + 1)
+    after[:, 0] = -np.inf  # the end's own class
+    around = texts.select("text").mapInArrow(neighbours(held, classes), "word long, around long, n long")
+    known = stored(by_group(around, "word").mapInArrow(likeliest_classes(after, shares.T), "word long, n long, class long"), "classes")
+    others = known.orderBy(F.desc("n"), "word").limit(len(top) - len(typed)).toPandas()
+    words_ = np.append(hashes[typed], others["word"].to_numpy(np.int64).view(np.uint64))
+    order = np.argsort(words_)
+    lexicon = Lexicon(words_[order], np.append(numbers[typed], others["n"].to_numpy(np.int64))[order],
+                      np.append(classes[types[typed]], others["class"].to_numpy(np.int64))[order])
+    model = ClassModel(lexicon, classes[TYPES - ENDINGS:], shares, np.zeros(CLASSES))
+    steps = stored(texts.select("text").mapInArrow(class_steps(spark.sparkContext.broadcast(model)), STEP + ", times long"), "steps")
+    table = np.zeros((CLASSES, CLASSES))
+    for part in (steps.filter("a IS NULL"), closed_steps(steps.filter("a IS NOT NULL"), known)):
+        summed = part.groupBy("before", "own").agg(F.sum("times").alias("times")).toPandas().to_numpy(np.int64)
+        table[summed[:, 0], summed[:, 1]] += summed[:, 2]
+    sizes = np.bincount(classes[types[typed]], minlength=CLASSES)
+    by_class = known.groupBy("class").agg(F.count(F.lit(1)).alias("size")).toPandas().to_numpy(np.int64)
+    sizes[by_class[:, 0]] += by_class[:, 1]
+    return known, ClassModel(lexicon, model.endings, log_shares(table), np.log10(table.sum(axis=0) + sizes + 1)), int(total), int(distinct)
 
 
 def partial_scores(held: Broadcast):
@@ -184,16 +297,16 @@ def partial_scores(held: Broadcast):
         for batch in batches:
             for texts in pieces(batch.column(1), 4 * PIECE_BYTES):
                 hashes, endings, borders = tokens(texts)
-                counts, types = model.lexicon.look_up(hashes, endings)
-                classes = model.classes[types]
-                paths = model.transitions[np.append(0, classes[:-1]), classes] - model.totals[classes]
-                add = lambda values, at=borders[:-1]: pa.array(np.add.reduceat(values, at))
-                rare = np.flatnonzero(counts == 0)
+                counts, codes = model.look_up(hashes, endings)
+                paths = model.transitions[np.append(0, codes[:-1]), codes] - model.totals[codes]
+                at, steps = open_steps(hashes, codes)
+                paths[at] = 0
+                add = lambda values, first=borders[:-1]: pa.array(np.add.reduceat(values, first))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(texts.first, len(texts)), pa.array(np.diff(borders)), add((counts > 0).astype(np.int64)),
                     add(np.log10(counts + 1)), add(paths),
-                    pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, borders), pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                    ["row", "n_tokens", "n_known", "counts", "paths", "rare"])
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(at, borders), pa.int32()), steps)],
+                    ["row", "n_tokens", "n_known", "counts", "paths", "steps"])
 
     return score
 
@@ -209,19 +322,25 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     (c + 1) over the class's tokens, distinct words and one. Dividing it by
     the number of tokens gives the perplexity's logarithm.
 
-    The counts of frequent words are in every task. Those of the others are
-    joined, so no task holds the vocabulary.
+    Counts and classes of frequent words are in every task. Those of the
+    others are joined, so no task holds the vocabulary. A word that training
+    lacks has the class that its last bytes suggest.
     """
     spark = docs.sparkSession
-    counts, model, total, distinct = train(training)
+    known, model, total, distinct = train(training)
     rows = numbered(docs)
     partial = stored(rows.select("_row", "text").mapInArrow(
         partial_scores(spark.sparkContext.broadcast(model)),
-        "row long, n_tokens long, n_known long, counts double, paths double, rare array<long>"), "scores")
-    rare = (partial.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word").groupBy("row")
-            .agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_counts")))
-    known = partial.drop("rare").join(rare, "row", "left").withColumn("sum", F.col("counts") + F.coalesce("_counts", F.lit(0.0)))
-    scored = known.select(
+        "row long, n_tokens long, n_known long, counts double, paths double, steps array<struct<a: long, b: long, before: long, own: long>>"), "scores")
+    pairs = np.arange(CLASSES * CLASSES)
+    paths = spark.createDataFrame([(int(p // CLASSES), int(p % CLASSES), float(model.transitions[p // CLASSES, p % CLASSES] - model.totals[p % CLASSES]))
+                                   for p in pairs], "before long, own long, path double")
+    steps = closed_steps(partial.select("row", F.explode("steps").alias("step")).select("row", "step.*"), known)
+    rare = steps.join(F.broadcast(paths), ["before", "own"]).groupBy("row").agg(
+        F.count("n").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_counts"), F.sum("path").alias("_paths"))
+    summed = partial.drop("steps").join(rare, "row", "left").withColumns({
+        "sum": F.col("counts") + F.coalesce("_counts", F.lit(0.0)), "paths": F.col("paths") + F.coalesce("_paths", F.lit(0.0))})
+    scored = summed.select(
         F.col("row").alias("_row"), "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("sum") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),

@@ -186,6 +186,24 @@ def test_class_model(docs, texts, nothing):
     assert {r.n_known for r in untrained} == {0} and len(untrained) == len(texts)
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
+    # Made-up words of two roles that take turns. Spelling tells nothing about the role, and 600 words are rare.
+    random = np.random.default_rng(8)
+    roles = [[f"w{i}" for i in part] for part in np.split(random.permutation(2400), 2)]
+    common, rare = [part[:900] for part in roles], [part[900:] for part in roles]
+    turns = [list(random.permutation(common[k] * 9 + rare[k] * 3)) for k in range(2)]
+    mixed = [word for pair in zip(*turns, strict=True) for word in pair]
+    training = spark.createDataFrame([(i, " ".join(mixed[i:i + 20])) for i in range(0, len(mixed), 20)], "doc_id long, text string")
+    pairs = [(f"{common[0][i]} {rare[1][i]}", f"{rare[1][i]} {common[0][i]}") for i in range(300)]
+    pairs += [(f"{rare[0][i]} {rare[1][i]}", f"{rare[1][i]} {rare[0][i]}") for i in range(300)] + [("w1 new", "new w1")]
+    docs = spark.createDataFrame([(i, text) for i, pair in enumerate(pairs) for text in pair], "doc_id long, text string")
+    found = {r.text: r.score for r in class_model.score_texts(docs, training).collect()}
+    assert np.mean([found[right] > found[wrong] for right, wrong in pairs[:-1]]) > 0.98
+    monkeypatch.setattr(class_model, "FREQUENT", 1700)  # the classes of the others are joined
+    joined = {r.text: r.score for r in class_model.score_texts(docs, training).collect()}
+    assert found.keys() == joined.keys() and np.allclose([found[t] for t in found], [joined[t] for t in found])
+
+
 @pytest.mark.parametrize("step", [
     lines.drop_repeated_lines,
     lambda docs: class_model.score_texts(docs, docs),
