@@ -97,9 +97,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Two lines are linked if the Jaccard similarity of their runs of CHARACTERS
     characters is at least PERCENT / 100. Of all lines joined by links the
     first stays, in the order of ``doc_id`` and then of the table; ids that
-    are null come last. Lines shorter than a run have nothing to compare and
-    stay. A null text stays null, without lines. Columns of ``docs`` named
-    like the new ones are replaced.
+    are null come last. Lines shorter than a run are linked only with equal
+    ones, and blank ones of that length stay. A null text stays null, without
+    lines. Columns of ``docs`` named like the new ones are replaced.
 
     Equal lines are merged before anything is compared. MinHash bands find
     candidates: a pair at 0.8 is missed once in 300 times. Sketches and then
@@ -108,7 +108,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rows = numbered(in_small_batches(docs).select(*columns))
     split = F.split("text", "\n", -1)
-    lines = rows.select("_row", "doc_id", F.posexplode(split).alias("_line", "text")).filter(F.length("text") >= CHARACTERS)
+    lines = rows.select("_row", "doc_id", F.posexplode(split).alias("_line", "text")).filter(
+        (F.length("text") >= CHARACTERS) | F.col("text").rlike(r"\S"))
     # Nulls sort first in structs, so a flag puts null ids last.
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "_line")
     merged = stored(lines.groupBy(F.xxhash64("text").alias("id")).agg(

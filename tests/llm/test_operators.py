@@ -89,6 +89,12 @@ def test_lines_stay_once(docs, texts, nothing):
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_stay_once(spark):
+    docs = spark.createDataFrame([(1, "好的。\n\nyes\n \t"), (2, "no\n\n好的。\n \t")], "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.n_dropped) for r in lines.drop_repeated_lines(docs).collect()} == {
+        1: ("好的。\n\nyes\n \t", 0), 2: ("no\n\n \t", 1)}
+
+
 def test_vectors(spark):
     random = np.random.default_rng(2)
     base = random.standard_normal((6, 16))
