@@ -99,6 +99,28 @@ def reachable_from(edges: DataFrame, vertex_ids: DataFrame, starts: list[str]) -
     return found.select(F.col("origin").alias("start"), "id", "hops")
 
 
+def cheapest_costs(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``id, cost``: the least total cost of any path from one of ``starts`` (column ``id``) to each vertex it reaches.
+
+    ``edges`` are ``src, dst, cost`` with costs of zero or more; a start costs 0.
+    Each round follows the edges of those vertices only that became cheaper in
+    the round before, so a longer path can still replace a dearer short one.
+    Rounds end when nothing becomes cheaper.
+    """
+    legs = spread(edges.groupBy("src", "dst").agg(F.min("cost").alias("_leg")))
+    known = materialize(starts.select("id", F.lit(0.0).alias("cost"), F.lit(True).alias("_new")).distinct())
+    changed = True
+    while changed:
+        offers = (known.filter("_new").join(legs, F.col("id") == F.col("src"))
+                  .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("cost") + F.col("_leg")).alias("_offer")))
+        cheaper = F.col("_offer").isNotNull() & (F.col("cost").isNull() | (F.col("_offer") < F.col("cost")))
+        known, seen = materialize_observed(
+            known.drop("_new").join(offers, "id", "full").select("id", F.least("cost", "_offer").alias("cost"), cheaper.alias("_new")),
+            n=F.count_if("_new"))
+        changed = seen["n"]
+    return known.select("id", "cost")
+
+
 def shortest_paths(edges: DataFrame, start: str, goals: DataFrame, max_hops: int = 10) -> DataFrame:
     """``from_id, to_id, hops, path``: every shortest directed vertex path from ``start``
     to any goal vertex, one row per distinct vertex sequence.
