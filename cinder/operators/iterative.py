@@ -16,6 +16,10 @@ from cinder.operators.graph import collapse_edges
 from cinder.session import materialize
 
 
+# Levels of a search that are kept apart before they are written as one table.
+MERGED = 8
+
+
 def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and return it with aggregate ``metrics`` read from the checkpoint.
 
@@ -52,22 +56,25 @@ def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> D
     one hop and removes pairs already visited (anti-join), so every vertex is
     expanded at most once per origin.
     """
-    # Each level is its own checkpoint; the visited set is their union, so no
-    # round rewrites the pairs found before it.
-    levels = [materialize(seeds.select("origin", "id").distinct())]
+    # Each level is a checkpoint of its own. Once there are MERGED of them they
+    # become one, so a long search neither rewrites all pairs in each round nor
+    # reads ever more tables.
+    frontier = materialize(seeds.select("origin", "id", F.lit(0).cast("int").alias("hops")).distinct())
+    levels = [frontier]
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
         visited = _union(levels)
-        frontier = levels[-1]
         step = (frontier.join(adj, frontier["id"] == adj["src"])
                 .select("origin", F.col("dst").alias("id")).distinct()
                 .join(visited, ["origin", "id"], "left_anti"))
-        step, seen = materialize_observed(step, n=F.count(F.lit(1)))
+        frontier, seen = materialize_observed(step.withColumn("hops", F.lit(level).cast("int")), n=F.count(F.lit(1)))
         if not seen["n"]:
             break
-        levels.append(step)
-    return _union([lv.withColumn("hops", F.lit(i).cast("int")) for i, lv in enumerate(levels)])
+        levels.append(frontier)
+        if len(levels) == MERGED:
+            levels = [materialize(_union(levels))]
+    return _union(levels)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -13,13 +13,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions.vectors import nearest
-from cinder.session import fresh_folder
+from cinder.session import fresh_folder, materialize
 
 
 def feature_array(df: DataFrame, cols: Sequence[str], name: str = "features") -> Column:
@@ -215,6 +217,29 @@ def logistic_regression(df: DataFrame, label: Column, features: Sequence[str], f
     return model, spark.createDataFrame(rows, "class int, term string, coefficient double")
 
 
+def tuned_logistic_regression(train: DataFrame, label: str, texts: Sequence[str], numbers: Sequence[str], fold: str, folds: int,
+                              regularisations: Sequence[float]) -> tuple[PipelineModel, dict[float, float]]:
+    """Fit a binary logistic regression on text and number columns, with the regularisation that cross-validates best.
+
+    ``fold`` numbers each row's fold from 0. Returns the fitted model, whose
+    probabilities are in ``_probability``, and the mean area under the curve of
+    each regularisation. Texts not seen in a fit share a place of their own.
+    """
+    places = [f"_{name}_place" for name in texts]
+    flags = [f"_{name}_flags" for name in texts]
+    regression = LogisticRegression(featuresCol="_features", labelCol=label, probabilityCol="_probability",
+                                    rawPredictionCol="_margin", predictionCol="_prediction", maxIter=50)
+    encoder = Pipeline(stages=[
+        StringIndexer(inputCols=list(texts), outputCols=places, handleInvalid="keep"),
+        OneHotEncoder(inputCols=places, outputCols=flags, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*flags, *numbers], outputCol="_features")]).fit(train)
+    grid = ParamGridBuilder().addGrid(regression.regParam, list(regularisations)).build()
+    chosen = CrossValidator(estimator=regression, estimatorParamMaps=grid, numFolds=folds, foldCol=fold, parallelism=len(regularisations),
+                            evaluator=BinaryClassificationEvaluator(rawPredictionCol="_margin", labelCol=label)).fit(
+                                materialize(encoder.transform(train).select("_features", label, fold)))
+    return PipelineModel(stages=[*encoder.stages, chosen.bestModel]), dict(zip(regularisations, chosen.avgMetrics, strict=True))
+
+
 def kmeans(df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1, max_iter: int = 20):
     """MLlib k-means (k-means|| start). Returns ``(model, df with cluster, centre rows)``."""
     data = assemble(df, features, "_features")

@@ -15,11 +15,6 @@ def binary_order(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
-    """One row: the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def count_where(df: DataFrame, predicate: Column, name: str = "n") -> DataFrame:
     """One row: the number of rows that satisfy ``predicate`` (0 if none)."""
     return df.filter(predicate).agg(F.count(F.lit(1)).alias(name))

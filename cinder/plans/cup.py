@@ -7,13 +7,14 @@ first, so '9' is below '16' and text that is not a number never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.functions.numbers import decimal_number, decimal_number_sql
 from cinder.operators import relational as R
+from cinder.operators.ratings import ratings_from_margins
 from cinder.sources.lines import drop_header, parse_delimited
-from cinder.sources.tables import load_table
+from cinder.sources.tables import load_table, preview
 
 # Default lookups of the tournament report: a year, team, host, coach and stadium.
 DEFAULT_YEAR = 2006
@@ -302,8 +303,7 @@ def report(editions: DataFrame, matches: DataFrame, squads: DataFrame, lines: Da
             df.write.parquet(f"{output}/{name}")
             df = df.sparkSession.read.schema(df.schema).parquet(f"{output}/{name}")
         if show_rows:
-            print(f"== {name}")
-            df.show(show_rows, truncate=False)
+            preview(df, show_rows, title=name)
         counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     return R.union_all(*counts)
 
@@ -386,3 +386,81 @@ SELECT stage, count(*)::BIGINT AS matches, sum(home_goals + away_goals)::BIGINT
        avg((home_goals + away_goals)::DOUBLE) AS goals_per_match
 FROM one GROUP BY stage
 """
+
+
+def known_results(matches: DataFrame) -> DataFrame:
+    """``home_team, away_team, home_goals, away_goals`` of each match with a known result, repeated rows once.
+
+    Team names lose the piece of markup that some exports put before them.
+    """
+    clean = lambda c: F.regexp_replace(c, '^rn">', "").alias(c)
+    return matches.filter("home_goals IS NOT NULL").dropDuplicates(["match_id"]).select(
+        clean("home_team"), clean("away_team"), F.col("home_goals").cast("long"), F.col("away_goals").cast("long"))
+
+
+def team_records(matches: DataFrame) -> DataFrame:
+    """All-time record of each team: matches played, won, drawn and lost, and goals for and against."""
+    sides = known_results(matches).select(F.explode(F.array(*[
+        F.struct(F.col(f"{own}_team").alias("team"), F.col(f"{own}_goals").alias("scored"), F.col(f"{other}_goals").alias("conceded"))
+        for own, other in (("home", "away"), ("away", "home"))])).alias("_s")).select("_s.*")
+    return sides.groupBy("team").agg(
+        F.count(F.lit(1)).alias("played"), F.count_if(F.col("scored") > F.col("conceded")).alias("won"),
+        F.count_if(F.col("scored") == F.col("conceded")).alias("drawn"), F.count_if(F.col("scored") < F.col("conceded")).alias("lost"),
+        F.sum("scored").alias("goals_for"), F.sum("conceded").alias("goals_against"))
+
+
+def team_records_query(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time record of every team (``cup_matches``)."""
+    return team_records(_m(spark, folder))
+
+
+TEAM_RECORDS_SQL = """
+WITH m AS (SELECT DISTINCT ON (match_id) * FROM cup_matches WHERE home_goals IS NOT NULL),
+s AS (SELECT regexp_replace(home_team, '^rn">', '') AS team, home_goals AS f, away_goals AS a FROM m
+      UNION ALL SELECT regexp_replace(away_team, '^rn">', ''), away_goals, home_goals FROM m)
+SELECT team, count(*)::BIGINT AS played, count(*) FILTER (f > a) AS won, count(*) FILTER (f = a) AS drawn,
+       count(*) FILTER (f < a) AS lost, sum(f)::BIGINT AS goals_for, sum(a)::BIGINT AS goals_against FROM s GROUP BY team
+"""
+
+
+def top_scorers(squads: DataFrame, matches: DataFrame) -> DataFrame:
+    """The players with the most goals in each edition, all ties kept.
+
+    Goals are the events such as ``G40'`` noted beside a player; own goals and
+    cards count nothing. Goals are summed before editions are compared, so an
+    edition brings one row for each scorer to its task.
+    """
+    editions = matches.select("match_id", "cup", "year").dropDuplicates(["match_id"])
+    goals = F.regexp_count("event", F.lit(r"(?<!\S)G[0-9]+'(?!\S)"))
+    scored = (squads.filter(F.col("event").contains("G")).distinct().join(editions, "match_id")
+              .groupBy("cup", "year", "team_initials", "player_name").agg(F.sum(goals).alias("goals")).filter("goals > 0"))
+    place = F.rank().over(Window.partitionBy("cup", "year").orderBy(F.desc("goals")))
+    return scored.withColumn("_place", place).filter("_place = 1").drop("_place")
+
+
+def top_scorers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Top scorers of every edition (``cup_squads``, ``cup_matches``)."""
+    return top_scorers(_s(spark, folder), _m(spark, folder))
+
+
+TOP_SCORERS_SQL = r"""
+WITH e AS (SELECT DISTINCT match_id, cup, year FROM cup_matches),
+p AS (SELECT match_id, team_initials, player_name, unnest(regexp_split_to_array(event, '\s+')) AS part
+      FROM (SELECT DISTINCT * FROM cup_squads)),
+g AS (SELECT cup, year, team_initials, player_name, count(*)::BIGINT AS goals FROM p JOIN e USING (match_id)
+      WHERE regexp_full_match(part, 'G[0-9]+''') GROUP BY ALL)
+SELECT cup, year, team_initials, player_name, goals FROM g
+QUALIFY goals = max(goals) OVER (PARTITION BY cup, year)
+"""
+
+
+def team_strengths(matches: DataFrame, mean: float = 100) -> DataFrame:
+    """``team, matches, rating``: strength in goals, from the goal differences of all matches between different teams."""
+    margins = known_results(matches).filter("home_team <> away_team").select(
+        F.col("home_team").alias("a"), F.col("away_team").alias("b"), (F.col("home_goals") - F.col("away_goals")).alias("margin"))
+    return ratings_from_margins(margins, mean).select(F.col("id").alias("team"), F.col("n").alias("matches"), "rating")
+
+
+def team_strengths_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of every team on one scale (``cup_matches``)."""
+    return team_strengths(_m(spark, folder))

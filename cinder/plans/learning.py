@@ -8,10 +8,12 @@ size. Hospital stays: clustering on five admission and stay measures.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators import ml
+from cinder.session import materialize
 from cinder.sources.tables import load_table
 
 SPLIT_SEED = 7
@@ -61,11 +63,6 @@ def split_query(spark: SparkSession, folder: str) -> DataFrame:
     return census_sides(_people(spark, folder))
 
 
-def tree_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Decision-tree age classes (Gini, depth 5, 32 bins) scored on a held-out 15% of person ids."""
-    return age_classifier(_people(spark, folder), "decision_tree", 0.15)
-
-
 def naive_bayes_query(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes age classes (smoothing 1) scored on a held-out 15% of person ids."""
     return age_classifier(_people(spark, folder), "naive_bayes", 0.15)
@@ -95,11 +92,6 @@ def car_regression(cars: DataFrame, report: bool = True) -> DataFrame:
     return rows
 
 
-def car_regression_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Elastic-net fit of symboling from length, width and height: ``term, coefficient``."""
-    return car_regression(load_table(spark, folder, "car_specs"))
-
-
 def car_logistic_query(spark: SparkSession, folder: str) -> DataFrame:
     """Binary elastic-net logistic fit of the four-door label: ``term, coefficient``."""
     _, rows = ml.logistic_regression(load_table(spark, folder, "car_specs"), four_door_label(), CAR_FEATURES)
@@ -146,11 +138,6 @@ def feature_vectors_query(spark: SparkSession, folder: str) -> DataFrame:
     return hospital_vectors(load_table(spark, folder, "hospital_stays"))
 
 
-def kmeans_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Two k-means clusters of hospital stays (seed 1, at most 20 rounds)."""
-    return hospital_clusters(load_table(spark, folder, "hospital_stays"))
-
-
 def nearest_centre_query(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest of the first ten distinct stay vectors for every stay, with the squared distance."""
     return nearest_start_centre(load_table(spark, folder, "hospital_stays"))
@@ -205,21 +192,21 @@ def tree_from_export(spark: SparkSession, census_csv: str) -> DataFrame:
     """Decision-tree age classifier over a census CSV export read with inferred types."""
     from cinder.sources.csv import read_csv_inferred
 
-    return age_classifier(read_csv_inferred(spark, census_csv), "decision_tree", 0.15)
+    return age_classifier(materialize(read_csv_inferred(spark, census_csv)), "decision_tree", 0.15)
 
 
 def regression_from_export(spark: SparkSession, cars_csv: str) -> DataFrame:
     """Elastic-net symboling regression over a car CSV export read with inferred types."""
     from cinder.sources.csv import read_csv_inferred
 
-    return car_regression(read_csv_inferred(spark, cars_csv))
+    return car_regression(materialize(read_csv_inferred(spark, cars_csv)))
 
 
 def kmeans_from_export(spark: SparkSession, stays_csv: str) -> DataFrame:
     """Two-cluster k-means over a hospital CSV export read with inferred types."""
     from cinder.sources.csv import read_csv_inferred
 
-    return hospital_clusters(read_csv_inferred(spark, stays_csv))
+    return hospital_clusters(materialize(read_csv_inferred(spark, stays_csv)))
 _X = ", ".join(f"{c}::DOUBLE AS x{i}" for i, c in enumerate(HOSPITAL_FEATURES))
 _PC = " + ".join(f"(p.x{i} - c.c{i}) * (p.x{i} - c.c{i})" for i in range(len(HOSPITAL_FEATURES)))
 # Lloyd's rounds as a recursive query: assign every stay to the nearest centre
@@ -275,3 +262,73 @@ m AS (SELECT c.label, row_number() OVER (ORDER BY c.n DESC, CAST(c.label AS VARC
 SELECT t.person_id, t.label, arg_min(m.label, (-((m.t1 * t.x1 + m.t2 * t.x2) + m.pi), m.idx)) AS prediction
 FROM p t, m WHERE t.side = 'test' GROUP BY t.rid, t.person_id, t.label
 """
+
+
+def diagnosis_pairs(stays: DataFrame) -> DataFrame:
+    """Pairs of diagnoses of the same patients, with ``lift``: how much more often than if they were independent.
+
+    Stays are merged to one row for each patient and diagnosis first, so a
+    patient brings no more pairs than there are pairs of codes.
+    """
+    known = materialize(stays.filter("diag_1 <> '?'").select("patient_nbr", F.col("diag_1").alias("code")).distinct())
+    counts = known.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    everyone = known.agg(F.count_distinct("patient_nbr")).scalar()
+    other = known.select("patient_nbr", F.col("code").alias("diagnosis_b"))
+    pairs = (known.withColumnRenamed("code", "diagnosis_a").join(other, "patient_nbr").filter("diagnosis_a < diagnosis_b")
+             .groupBy("diagnosis_a", "diagnosis_b").agg(F.count(F.lit(1)).alias("patients")))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("code").alias(f"diagnosis_{side}"), F.col("n").alias(f"_{side}")), f"diagnosis_{side}")
+    lift = F.col("patients").cast("double") * everyone / (F.col("_a").cast("double") * F.col("_b"))
+    return pairs.select("diagnosis_a", "diagnosis_b", "patients", lift.alias("lift"))
+
+
+def diagnosis_pairs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnoses that go together (``hospital_stays``)."""
+    return diagnosis_pairs(load_table(spark, folder, "hospital_stays"))
+
+
+DIAGNOSIS_PAIRS_SQL = """
+WITH d AS (SELECT DISTINCT patient_nbr, diag_1 AS code FROM hospital_stays WHERE diag_1 <> '?'),
+n AS (SELECT code, count(*) AS n FROM d GROUP BY code)
+SELECT x.code AS diagnosis_a, y.code AS diagnosis_b, count(*)::BIGINT AS patients,
+       count(*)::DOUBLE * (SELECT count(DISTINCT patient_nbr) FROM d) / (any_value(a.n)::DOUBLE * any_value(b.n)) AS lift
+FROM d x JOIN d y ON x.patient_nbr = y.patient_nbr AND x.code < y.code JOIN n a ON a.code = x.code JOIN n b ON b.code = y.code
+GROUP BY 1, 2
+"""
+
+# Text answers of a census person, and the numbers, of which the money amounts are taken as logarithms.
+CENSUS_TEXTS = ["workclass", "education", "marital_status", "occupation", "sex", "native_country"]
+CENSUS_NUMBERS = {"age": "age", "age_squared": "age * age / 100", "education_num": "education_num", "hours_per_week": "hours_per_week",
+                  "capital_gain": "ln(1 + abs(capital_gain))", "capital_loss": "ln(1 + abs(capital_loss))"}
+REGULARISATIONS = [0.0003, 0.003, 0.03]
+
+
+def income_model(people: DataFrame, test_fraction: float = 0.15, seed: int = SPLIT_SEED, folds: int = 3,
+                 report: bool = True) -> DataFrame:
+    """``person_id, label, probability, prediction`` for held-out people: do they earn over 50K?
+
+    A logistic regression on all attributes. Its regularisation is the one with
+    the best area under the curve when each fold of the training people is
+    scored by a model of the others. Folds follow from the person id, like the
+    two sides, so a run can be repeated. An answer that training lacks has a
+    place of its own in the encoding, and missing numbers count as 0.
+    """
+    label = F.when(F.regexp_replace("income", r"\.$", "") == ">50K", 1).otherwise(0)
+    numbers = {name: F.coalesce(F.expr(f"CAST({value} AS DOUBLE)"), F.lit(0.0)).alias(f"_{name}") for name, value in CENSUS_NUMBERS.items()}
+    known = people.dropDuplicates(["person_id"]).select(
+        "person_id", label.alias("label"), *CENSUS_TEXTS, *numbers.values(),
+        F.pmod(F.xxhash64("person_id", F.lit(seed)), F.lit(folds)).cast("int").alias("_fold"))
+    train, test = ml.keyed_split(materialize(known), "person_id", test_fraction, seed)
+    model, areas = ml.tuned_logistic_regression(train, "label", CENSUS_TEXTS, [f"_{n}" for n in CENSUS_NUMBERS], "_fold", folds, REGULARISATIONS)
+    probability = vector_to_array("_probability")[1]
+    scored = model.transform(test).select("person_id", "label", probability.alias("probability")).withColumn(
+        "prediction", (F.col("probability") > 0.5).cast("int"))
+    if report:
+        print(f"== income model: area under the curve by regularisation, within training: {areas}")
+        ml.classification_report(scored, "income model")
+    return scored
+
+
+def income_model_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Income predictions for held-out people (``census_people``)."""
+    return income_model(_people(spark, folder))

@@ -291,24 +291,24 @@ def build_station_graph(spark: SparkSession, stations_csv: str, trips_csv: str,
     """Load the exports, build the trip graph, save it as two headerless CSV folders
     (``{output}/vertices`` and ``{output}/edges``) and report its size counts.
 
-    Vertices and edges stay cached while the counts run.
+    Edges hold all columns of the trips, so trips are counted from them. Both
+    tables of the graph stay cached while the counts run.
     """
     from cinder.sources.csv import write_csv
 
     from cinder.sources.tables import cached
 
     stations, trips = read_exports(spark, stations_csv, trips_csv)
-    stations, trips = cached(stations), cached(trips)
+    stations = cached(stations)
     graph = export_graph(spark, stations, trips).persist()
     try:
         write_csv(graph.vertices, f"{output}/vertices")
         write_csv(graph.edges, f"{output}/edges")
         counts = (stations.count(), stations.distinct().count(), graph.vertices.count(),
-                  graph.edges.count(), trips.distinct().count())
+                  graph.edges.count(), graph.edges.distinct().count())
     finally:
         graph.unpersist()
         stations.unpersist()
-        trips.unpersist()
     return spark.createDataFrame([counts], "station_rows bigint, distinct_station_rows bigint, vertices bigint, "
                                            "edges bigint, distinct_edges bigint")
 

@@ -152,3 +152,46 @@ FROM survey_responses l JOIN survey_responses r ON l.submitted_at = r.submitted_
 THIRTEENTH_ROW_SQL = f"""
 SELECT {", ".join(RESPONSE_COLUMNS)} FROM survey_responses ORDER BY {_ORDER_SQL} LIMIT 1 OFFSET 12
 """
+
+
+QUESTIONS = ["gender", "country", "state", "self_employed", "family_history", "work_interfere", "no_employees", "remote_work",
+             "tech_company"]
+
+
+def treatment_factors(responses: DataFrame) -> DataFrame:
+    """For each answer to each question how many people sought treatment, and how strongly the question is tied to it.
+
+    ``strength`` is Cramér's V: 0 without any tie, 1 if the answer decides.
+    """
+    plain = lambda c: F.trim(F.lower(c))
+    answers = responses.filter(plain("treatment").isin("yes", "no")).select(
+        (plain("treatment") == "yes").cast("long").alias("_treated"),
+        F.explode(F.array(*[F.struct(F.lit(q).alias("question"), plain(q).alias("answer")) for q in QUESTIONS])).alias("_a"))
+    counted = answers.select("_a.*", "_treated").filter("answer <> ''").groupBy("question", "answer").agg(
+        F.count(F.lit(1)).alias("people"), F.sum("_treated").alias("treated"))
+    totals = counted.groupBy("question").agg(F.sum("people").alias("_n"), F.sum("treated").alias("_t"))
+    share = F.col("_t") / F.col("_n")
+    missed = F.col("treated") - F.col("people") * share
+    tied = counted.join(totals, "question").filter("_t > 0 AND _t < _n").groupBy("question").agg(
+        F.sum(missed * missed / (F.col("people") * share * (1 - share)) / F.col("_n")).alias("_x"))
+    return counted.join(tied, "question", "left").select(
+        "question", "answer", "people", "treated", (F.col("treated") / F.col("people")).alias("treated_share"),
+        F.round(F.sqrt(F.coalesce("_x", F.lit(0.0))), 6).alias("strength"))
+
+
+def treatment_factors_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers that go along with seeking treatment (``survey_responses``)."""
+    return treatment_factors(load_table(spark, folder, "survey_responses"))
+
+
+TREATMENT_FACTORS_SQL = """
+WITH r AS (SELECT * FROM survey_responses WHERE trim(lower(treatment)) IN ('yes', 'no')),
+a AS (""" + " UNION ALL ".join(f"SELECT '{q}' AS question, trim(lower({q})) AS answer, trim(lower(treatment)) AS t FROM r" for q in QUESTIONS) + """),
+c AS (SELECT question, answer, count(*)::BIGINT AS people, (count(*) FILTER (t = 'yes'))::BIGINT AS treated FROM a WHERE answer <> '' GROUP BY 1, 2),
+q AS (SELECT question, sum(people) AS n, sum(treated) AS y FROM c GROUP BY 1),
+x AS (SELECT question, sum((treated - people * y / n) ** 2 / (people * y / n)
+             + (people - treated - people * (n - y) / n) ** 2 / (people * (n - y) / n)) / any_value(n) AS x
+      FROM c JOIN q USING (question) WHERE y > 0 AND y < n GROUP BY question)
+SELECT question, answer, people, treated, treated / people AS treated_share, round(sqrt(coalesce(x, 0)), 6) AS strength
+FROM c LEFT JOIN x USING (question)
+"""

@@ -6,12 +6,15 @@ counts, the delivery with the greatest ``ingested_at``; copies of it are equal.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.operators.iterative import cheapest_costs
-from cinder.plans.stations import DEFAULT_PATH_START, station_ids
-from cinder.session import fresh_folder
+from cinder.operators.relational import union_all
+from cinder.plans.stations import DEFAULT_PATH_START, installed_on, station_ids
+from cinder.session import fresh_folder, materialize
 from cinder.sources.parts import read_parts, replace_parts
 from cinder.sources.tables import cached, load_table
 
@@ -160,3 +163,126 @@ o AS (SELECT *, lag(end_terminal) OVER w AS from_station, lag(end_date) OVER w A
 SELECT bike_id, trip_id, from_station, start_terminal AS to_station, last_seen, start_date AS next_seen
 FROM o WHERE from_station <> start_terminal
 """
+
+
+TEST_DAYS = 28
+# How many weeks the usual week of the whole network counts for beside a station's own weeks.
+PRIOR_WEEKS = [4, 16, 64, 256, 1024]
+
+
+def hour_of_week(hour: str) -> Column:
+    return F.dayofweek(hour) * 24 + F.hour(hour)
+
+
+def usual_weeks(departures: DataFrame, first: Column, end: Column, prior_weeks: float) -> DataFrame:
+    """``station_id, slot, forecast``: expected departures in each hour of the week, from the hours between ``first`` and ``end``.
+
+    A station's own mean for that hour is pulled towards its overall mean,
+    shaped like the week of the whole network. The fewer weeks there are, and
+    the quieter the station, the more that shape says.
+    """
+    inside = departures.filter((F.col("hour") >= first) & (F.col("hour") < end))
+    hours = F.explode(F.sequence(first, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    slots = departures.sparkSession.range(1).select(hours).groupBy(hour_of_week("hour").alias("slot")).agg(F.count(F.lit(1)).alias("weeks"))
+    counted = inside.groupBy("station_id", hour_of_week("hour").alias("slot")).agg(F.sum("n").alias("n"))
+    overall = counted.groupBy("station_id").agg(F.sum("n").alias("all"))
+    network = counted.groupBy("slot").agg(F.sum("n").alias("network"))
+    week = slots.join(network, "slot", "left")  # 168 rows
+    shape = F.coalesce("network", F.lit(0)) / counted.agg(F.sum("n")).scalar() / F.col("weeks")
+    expected = F.col("all") * shape
+    every_slot = overall.withColumn("slot", F.explode(F.sequence(F.lit(24), F.lit(191))))
+    return every_slot.join(F.broadcast(week), "slot").join(counted, ["station_id", "slot"], "left").select(
+        "station_id", "slot", ((F.coalesce("n", F.lit(0)) + prior_weeks * expected) / (F.col("weeks") + prior_weeks)).alias("forecast"))
+
+
+def forecast_error(forecast: DataFrame, departures: DataFrame, first: Column, end: Column) -> DataFrame:
+    """One row: the mean squared ``error`` of a weekly ``forecast`` over all hours from ``first`` to ``end`` (whole weeks)."""
+    weeks = F.lit(TEST_DAYS // 7)
+    actual = departures.filter((F.col("hour") >= first) & (F.col("hour") < end)).groupBy("station_id", hour_of_week("hour").alias("slot")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+    missed = weeks * F.col("forecast") * F.col("forecast") - 2 * F.col("forecast") * F.coalesce("n", F.lit(0)) + F.coalesce("squares", F.lit(0))
+    return forecast.join(actual, ["station_id", "slot"], "left").agg((F.sum(missed) / F.count(F.lit(1)) / weeks).alias("error"))
+
+
+def demand_forecast(trips: DataFrame, report: bool = True) -> DataFrame:
+    """``station_id, hour, forecast, actual``: hourly departures of the last 28 days, forecast from the time before.
+
+    How far stations lean on the network's week is chosen by forecasting the
+    28 days before the test period from what came before them. The report sets
+    the error beside that of each station's plain mean.
+    """
+    latest = latest_versions(trips, "start_terminal", "start_date").filter("start_date IS NOT NULL")
+    departures = materialize(latest.groupBy(F.col("start_terminal").alias("station_id"), F.date_trunc("hour", "start_date").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n")))
+    span = departures.agg(F.min("hour").alias("first"), F.date_add(F.max("hour"), 1 - TEST_DAYS).cast("timestamp").alias("test")).first()
+    departures = departures.filter("station_id IS NOT NULL")
+    if span.first is None or span.first >= span.test:
+        return trips.sparkSession.createDataFrame([], "station_id long, hour timestamp_ntz, forecast double, actual long")
+    first, test = F.lit(span.first), F.lit(span.test)
+    end, tuning = test + F.expr(f"INTERVAL {TEST_DAYS} DAYS"), test - F.expr(f"INTERVAL {TEST_DAYS} DAYS")
+    errors = {}
+    if span.first < span.test - timedelta(days=TEST_DAYS):
+        errors = {weeks: forecast_error(usual_weeks(departures, first, tuning, weeks), departures, tuning, test).first().error for weeks in PRIOR_WEEKS}
+    chosen = min(errors, key=lambda weeks: (errors[weeks] is None, errors[weeks])) if errors else PRIOR_WEEKS[-1]
+    forecast = materialize(usual_weeks(departures, first, test, chosen))
+    if report:
+        hours = F.lit((span.test - span.first).total_seconds() / 3600)
+        known = departures.filter(F.col("hour") < test).groupBy("station_id").agg((F.sum("n") / hours).alias("forecast"))
+        plain = forecast.select("station_id", "slot").join(known, "station_id")
+        own, mean = (forecast_error(f, departures, test, end).first().error for f in (forecast, plain))
+        print(f"== demand forecast, {chosen} prior weeks: mean squared error {own}, of each station's mean {mean}")
+    hours = trips.sparkSession.range(1).select(F.explode(F.sequence(test, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return (forecast.join(F.broadcast(hours), F.col("slot") == hour_of_week("hour")).join(departures, ["station_id", "hour"], "left")
+            .select("station_id", F.col("hour").cast("timestamp_ntz").alias("hour"), "forecast", F.coalesce("n", F.lit(0)).alias("actual")))
+
+
+def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and actual hourly departures of every station in the last four weeks."""
+    return demand_forecast(load_table(spark, folder, "trips"))
+
+
+EARTH_METRES = 6_371_000
+FIRST_REACH = 500.0  # metres
+
+
+def nearest_places(places: DataFrame, count: int) -> DataFrame:
+    """``id, rank, other, metres``: for each of ``id, lat, long`` the ``count`` nearest others on the sphere, ties by id.
+
+    Places are put into cubes of space, so that neither the poles nor longitude
+    180 need care, and compared with those in the cubes around them. A place
+    is done when it has enough neighbours nearer than a cube is wide; only the
+    others go on with cubes four times as wide.
+    """
+    lat, long = F.radians("lat"), F.radians("long")
+    points = materialize(places.select("id", lat.alias("lat"), long.alias("long"), *[
+        (EARTH_METRES * axis).alias(name) for name, axis in (("x", F.cos(lat) * F.cos(long)), ("y", F.cos(lat) * F.sin(long)), ("z", F.sin(lat)))]))
+    waiting, found, reach = points, [], FIRST_REACH
+    other = points.select(F.col("id").alias("other"), F.col("lat").alias("_lat"), F.col("long").alias("_long"), "x", "y", "z")
+    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
+    metres = F.round(2 * EARTH_METRES * F.asin(F.least(F.lit(1.0), F.sqrt(half("lat", "_lat") + F.cos("lat") * F.cos("_lat") * half("long", "_long"))))).cast("long")
+    while not waiting.isEmpty():
+        everywhere = reach > 2 * EARTH_METRES
+        cubes = [F.floor(F.col(axis) / reach).alias(f"_{axis}") for axis in "xyz"]
+        asking = waiting.select("id", "lat", "long", *cubes)
+        for axis in ("_x", "_y", "_z"):
+            asking = asking.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+        near = asking.join(other.select("other", "_lat", "_long", *cubes), ["_x", "_y", "_z"]).filter("id <> other")
+        ranked = near.select("id", "other", metres.alias("metres")).withColumn(
+            "rank", F.row_number().over(Window.partitionBy("id").orderBy("metres", "other"))).filter(F.col("rank") <= count)
+        ranked = materialize(ranked)
+        done = ranked.filter((F.col("rank") == count) & (F.col("metres") < reach - 1)).select("id")
+        found.append(ranked if everywhere else ranked.join(done, "id", "left_semi"))
+        if everywhere:
+            break
+        waiting = materialize(waiting.join(done, "id", "left_anti"))
+        reach *= 4
+    none = points.sparkSession.createDataFrame([], "id long, rank int, other long, metres long")
+    return union_all(none, *[part.select("id", "rank", "other", "metres") for part in found])
+
+
+def station_alternatives(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+    """The nearest other stations of every station, by its latest installed place (``stations``)."""
+    newest_first = F.coalesce(-F.unix_date(installed_on().cast("date")), F.lit(2**31 - 1))
+    current = load_table(spark, folder, "stations").groupBy("station_id").agg(F.min(F.struct(newest_first.alias("age"), "lat", "long")).alias("_v"))
+    places = current.select(F.col("station_id").alias("id"), "_v.lat", "_v.long").filter("lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180")
+    return nearest_places(places, count).withColumnsRenamed({"id": "station_id", "other": "other_id"})

@@ -11,6 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 NULL_MARK = "\u0000"
 
 
+RECORDS_PER_FILE = 1_000_000
+
+
 def text_schema(columns: list[str]) -> StructType:
     """A schema of nullable string columns, in the given order."""
     return StructType([StructField(c, StringType(), True) for c in columns])
@@ -47,6 +50,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     Nulls are written as nothing and empty strings as ``""`` so that a read back
     tells them apart; leading and trailing spaces are kept.
     """
-    (df.write.mode(mode).option("header", str(header).lower()).option("escape", '"')
+    # Read back, a file with line breaks inside quotes is one task, so none may grow without bound.
+    (df.write.mode(mode).option("maxRecordsPerFile", RECORDS_PER_FILE).option("header", str(header).lower()).option("escape", '"')
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))

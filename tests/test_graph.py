@@ -193,6 +193,12 @@ def test_bfs_levels_match_queue_search(spark):
     assert got == want
 
 
+def test_long_chains_keep_all_levels(spark):
+    edges = spark.createDataFrame([(str(i), str(i + 1)) for i in range(20)], "src string, dst string")
+    found = I.bfs_hops(I.adjacency(edges), spark.createDataFrame([("0", "0")], "origin string, id string"))
+    assert {(r.id, r.hops) for r in found.collect()} == {(str(i), i) for i in range(21)}
+
+
 def test_transition_weights_sum_to_one(spark):
     _, e = frames(spark, SMALL_VERTICES, SMALL_EDGES)
     sums = Counter()

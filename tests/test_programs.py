@@ -98,3 +98,45 @@ def test_report_counts_match_the_queries(spark):
     assert counts["home_team_stages"] == cup.home_team_stages_query(spark, folder).count()
     assert counts["most_matches"] == cup.most_matches_query(spark, folder).count()
     assert len(counts) == 20
+
+
+def test_fits_from_exports_equal_fits_from_tables(spark):
+    folder = data_folder("sf0.001")
+    cars = load_table(spark, folder, "car_specs")
+    found = learning.regression_from_export(spark, export(spark, folder, "car_specs")).collect()
+    assert np.allclose([r.coefficient for r in found], [r.coefficient for r in learning.car_regression(cars, report=False).collect()])
+    people = load_table(spark, folder, "census_people")
+    ages = {r.age for r in people.select("age").distinct().collect()}
+    scored = learning.tree_from_export(spark, export(spark, folder, "census_people")).collect()
+    held_out = learning.census_sides(people).filter("side = 'test'").join(people, "person_id").count()
+    assert len(scored) == held_out and all(r.label in ages and r.prediction in ages for r in scored)
+    stays = load_table(spark, folder, "hospital_stays")
+    clustered = learning.kmeans_from_export(spark, export(spark, folder, "hospital_stays")).collect()
+    assert {r.encounter_id for r in clustered} == {r.encounter_id for r in stays.collect()}
+    assert {r.cluster for r in clustered} == {0, 1}
+
+
+def test_regression_report_saves_every_residual(spark, tmp_path):
+    rows = [(float(x), 3.0 * x + 1 + (x % 2)) for x in range(200)]
+    model, _ = ml.linear_regression(spark.createDataFrame(rows, "x double, y double"), "y", ["x"], reg=0.0)
+    report = ml.regression_report(model, str(tmp_path / "residuals"))
+    saved = [r.residuals for r in spark.read.parquet(report["output"]).collect()]
+    assert len(saved) == 200
+    assert np.isclose(report["rmse"], np.sqrt(np.mean(np.square(saved))))
+    assert report["r2"] > 0.99
+
+
+def test_income_model_keeps_unseen_answers_and_beats_the_commoner_label(spark):
+    people = load_table(spark, data_folder("sf0.01"), "census_people")
+    held_out = learning.census_sides(people).filter("side = 'test'").select("person_id")
+    strange = people.join(held_out.limit(3), "person_id", "left_semi").select("person_id")
+    # Made up for the test: an occupation that only held-out people have, and a missing number.
+    changed = people.join(strange.withColumn("_new", F.lit(True)), "person_id", "left").withColumns({
+        "occupation": F.when(F.col("_new"), "Lighthouse-keeper").otherwise(F.col("occupation")),
+        "hours_per_week": F.when(F.col("_new").isNull(), F.col("hours_per_week"))}).drop("_new")
+    found = learning.income_model(changed).collect()
+    assert {r.person_id for r in found} == {r.person_id for r in held_out.collect()}
+    assert len(found) == held_out.count()
+    assert all(0 <= r.probability <= 1 and r.prediction == int(r.probability > 0.5) for r in found)
+    share = sum(r.label for r in found) / len(found)
+    assert sum(r.label == r.prediction for r in found) / len(found) > max(share, 1 - share) + 0.05

@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from cinder.sources.csv import read_csv_strict, text_schema, write_csv
+from cinder.sources.csv import read_csv_inferred, read_csv_strict, text_schema, write_csv
 from cinder.sources.lines import drop_header, parse_delimited, read_lines, render_delimited, write_lines
-from cinder.sources.tables import load_table
+from cinder.sources.tables import load_table, preview
 from tests.conftest import as_bag, data_folder
 
 
@@ -36,6 +36,20 @@ def test_csv_copy_keeps_nulls_empties_and_spaces(spark):
     assert as_bag(back.collect()) == as_bag(rows)
 
 
+def test_inferred_types_and_separator(spark, tmp_path):
+    # Made-up rows for the test: a quoted line break and separator, and an empty field.
+    (tmp_path / "x.csv").write_text('a;b;c;d\n1;2.5;"x\ny;z";2024-01-02 03:04:05\n2;;w;\n')
+    df = read_csv_inferred(spark, str(tmp_path / "x.csv"), sep=";")
+    assert [t for _, t in df.dtypes] == ["int", "double", "string", "timestamp"]
+    assert [(r.a, r.b, r.c) for r in df.orderBy("a").collect()] == [(1, 2.5, "x\ny;z"), (2, None, "w")]
+
+
+def test_preview_prints_title_schema_and_first_rows(spark, capsys):
+    preview(spark.createDataFrame([(i,) for i in range(5)], "n int").coalesce(1), 2, title="numbers", schema=True)
+    out = capsys.readouterr().out
+    assert out.startswith("== numbers") and "n: integer" in out and "only showing top 2 rows" in out
+
+
 def test_customer_round_trip_through_lines(spark):
     customer = load_table(spark, data_folder("sf0.001"), "customer").select("c_custkey", "c_name")
     target = os.path.join(new_folder(), "lines")
