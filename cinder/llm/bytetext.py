@@ -1,8 +1,8 @@
 """Words of whole Arrow text columns as NumPy arrays of 64-bit hashes.
 
 Texts stay UTF-8 bytes. A word is a run of accepted bytes and never spans two
-texts. Its hash is a polynomial over random byte values, so equal words get
-equal hashes on every machine, whatever the batch.
+texts. Its hash is a polynomial over random values of neighbouring bytes, so
+equal words get equal hashes on every machine, whatever the batch.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ PIECE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, 256, dtype=np.uint64)
+# A value for each pair of neighbouring bytes, and one for a last byte. With single bytes alone, long words of two
+# letters in mirrored order would cancel out to the same hash.
+_PAIRS = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, (256, 256), dtype=np.uint64)
+_LAST = np.random.Generator(np.random.PCG64(20240301)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -106,10 +109,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         stop = max(row + 1, int(np.searchsorted(ends, low + PIECE_BYTES, "right")))
         part = data[low:ends[stop - 1]]
         up, down = _power_tables(len(part) + 1)
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_VALUES[part] * up[:len(part)], out=sums[1:])
-        first, end = starts[row:stop] - low, ends[row:stop] - low
-        found[row:stop] = (sums[end] - sums[first]) * down[first]
+        sums = np.zeros(len(part), np.uint64)
+        np.cumsum(_PAIRS[part[:-1], part[1:]] * up[:len(part) - 1], out=sums[1:])
+        first, last = starts[row:stop] - low, ends[row:stop] - low - 1
+        found[row:stop] = (sums[last] - sums[first] + _LAST[part[last]] * up[last]) * down[first]
         row = stop
     return mix(found)
 

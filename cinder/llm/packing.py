@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -22,6 +23,12 @@ END_ID = 1
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as UTF-8 bytes: ASCII, Latin-1 and the others by their lead bytes.
+WHITE = rb"[\t-\r ]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
+# White space this long is taken out of a text before the split pattern, which can't take millions of it, comes to it.
+LONG_WHITE = re.compile(b"(?:" + WHITE + b"){1000,}")
+WIDE_WHITE = re.compile(b"(?:" + WHITE.partition(b"|")[2] + b")+")
+LAST_WHITE = re.compile(b"(?:" + WHITE + b")\\Z")
 # Documents held back by each task to fill the windows that are still open at its end.
 RESERVE = 256
 
@@ -56,15 +63,44 @@ class Encoder:
         import tiktoken
 
         ranks = byte_ranks(path)
+        with open(path, encoding="utf-8") as file:
+            self.added = {token["content"].encode(): token["id"] for token in json.load(file).get("added_tokens", [])}
+        # The longest first, as one may begin with another.
+        self.special = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or b"(?!)")
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.widths[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(self, text: bytes) -> np.ndarray:
-        return np.asarray(self.encoding.encode_ordinary(text.decode()), np.uint32)
+        found, done = [], 0
+        for run in LONG_WHITE.finditer(text) if len(text) >= 1000 else ():
+            # All of a run is one word, but for a last character that something follows.
+            end = run.end() if run.end() == len(text) else LAST_WHITE.search(text, run.start(), run.end()).start()
+            found += self.encoding.encode_ordinary(text[done:run.start()].decode())
+            found += self.encoding._encode_single_piece(text[run.start():end])
+            done = end
+        return np.asarray(found + self.encoding.encode_ordinary(text[done:].decode()), np.uint32)
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a piece, and where each text's ids start (one more entry than texts)."""
+        """All ids of a piece, and where each text's ids start (one more entry than texts).
+
+        An added token such as the end-of-text mark is one id wherever a text spells it.
+        """
+        found = [m for m in self.special.finditer(texts.data.tobytes())
+                 if np.searchsorted(texts.offsets, m.start(), "right") == np.searchsorted(texts.offsets, m.end() - 1, "right")]
+        if not found:
+            return self.plain_ids(texts)
+        starts, ends = (np.array([border(m) for m in found]) for border in (re.Match.start, re.Match.end))
+        offsets = np.sort(np.concatenate([texts.offsets, starts, ends]))
+        ids, borders = self.plain_ids(Texts(texts.first, texts.data, offsets))
+        first, end = (borders[np.searchsorted(offsets, places)] for places in (starts, ends))
+        ids[first] = [self.added[m.group()] for m in found]
+        kept = np.ones(len(ids), bool)
+        kept[ragged(first + 1, end - first - 1)] = False
+        return ids[kept], np.append(0, np.cumsum(kept))[borders[np.searchsorted(offsets, texts.offsets)]]
+
+    def plain_ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The same without added tokens."""
         data, offsets = texts.data, texts.offsets
         rows = offsets[:-1][np.diff(offsets) > 0]
         white = white_bytes(data)
@@ -100,9 +136,9 @@ def ragged(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
 def white_bytes(data: np.ndarray) -> np.ndarray:
     """True at every byte of a white-space character of UTF-8 text."""
     white = (data == 32) | ((data >= 9) & (data <= 13))
-    for lead in np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))):
-        size = 2 if data[lead] == 0xC2 else 3
-        white[lead:lead + size] = data[lead:lead + size].tobytes().decode().isspace()
+    if (data >= 0xC2).any():
+        for run in WIDE_WHITE.finditer(data.tobytes()):
+            white[run.start():run.end()] = True
     return white
 
 

@@ -158,12 +158,30 @@ def test_permutation_and_shards(spark, docs, texts):
     assert sorted(map(str, again.collect())) == sorted(map(str, sharded.collect()))
 
 
+def test_ids_of_added_tokens_and_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    tokenizer = Tokenizer.from_file(path)
+    end = "<|endoftext|>"
+    # Made up for the test: the mark of an end inside texts, also parted by a border between two texts.
+    texts = [end, f"a {end} b", f"{end}{end}", "", f"x {end}", end[:6], end[6:], f"<|{end}|> \n{end}\n", "a  b", "字　か\u2003な", "é\xa0é",
+             "a" + " " * 3000 + "b", "a" + " \n" * 900 + "　b", " " * 2500, "\t" * 1500 + end, "　" * 1200 + "x", "zz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {}
+    for piece in packing.pack(docs, path).orderBy("doc_id", "start").collect():
+        found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    for doc_id, text in enumerate(texts):
+        assert found[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], repr(text[:40])
+    long = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b")], "doc_id long, text string")
+    assert packing.pack(long, path).groupBy().sum("length").first()[0] > 1
+
+
 def test_packing_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(docs, path, window=256).collect()
     fill, found = {}, {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
