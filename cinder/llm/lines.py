@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from cinder.llm.bytetext import Texts, mix, pieces, span_hashes
-from cinder.llm.groups import maybe_similar, sketch
+from cinder.llm.groups import BINS, maybe_similar
 from cinder.llm.ngram_join import similar_within
 from cinder.llm.storage import in_small_batches, numbered, stored
 from cinder.sources.tables import load_table
@@ -60,12 +60,23 @@ def verified_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def signature(column: pa.Array) -> pa.Array:
-    """One hash for each band of a line's MinHash signature; a line shorter than a run has none."""
-    found, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+def sketches(hashes: np.ndarray, borders: np.ndarray) -> list[bytes]:
+    """The sketch of each row's hashes, as ``groups.sketch`` makes it for one row."""
+    rows, none = len(borders) - 1, np.iinfo(np.uint64).max
+    lowest = np.full(rows * BINS, none, np.uint64)
+    places = np.repeat(np.arange(rows) * BINS, np.diff(borders)) + (hashes % np.uint64(BINS)).astype(np.int64)
+    np.minimum.at(lowest, places, hashes // np.uint64(BINS))
+    marks = np.where(lowest == none, 0, 1 + lowest % np.uint64(255)).astype(np.uint8)
+    return [row.tobytes() for row in marks.reshape(rows, BINS)]
+
+
+@F.arrow_udf(StructType([StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())]))
+def marks(column: pa.Array) -> pa.Array:
+    """One hash for each band of a line's MinHash signature, and its sketch; a line shorter than a run has no bands."""
+    found, counts, drawn = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], []
     for texts in pieces(column):
         hashes, borders = character_runs(texts)
+        drawn += sketches(hashes, borders)
         full = np.flatnonzero(np.diff(borders))
         counts.append(BANDS * (np.diff(borders) > 0))
         if not len(full):
@@ -78,17 +89,8 @@ def signature(column: pa.Array) -> pa.Array:
                 group = mix((group << np.uint64(1)) ^ mix(np.minimum.reduceat(short * factor, borders[full]) + group))
             groups[:, band] = group
         found.append(groups.reshape(-1).view(np.int64))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(found)))
-
-
-@F.arrow_udf(BinaryType())
-def line_sketch(column: pa.Array) -> pa.Array:
-    """The sketch of each line's character runs."""
-    found = []
-    for texts in pieces(column):
-        hashes, borders = character_runs(texts)
-        found += [sketch(hashes[a:b]) for a, b in zip(borders, borders[1:], strict=False)]
-    return pa.array(found, pa.binary())
+    bands = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(found)))
+    return pa.StructArray.from_arrays([bands, pa.array(drawn, pa.binary())], ["bands", "sketch"])
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -103,36 +105,40 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Equal lines are merged before anything is compared. MinHash bands find
     candidates: a pair at 0.8 is missed once in 300 times. Sketches and then
-    exact similarities decide.
+    exact similarities decide. Lines go through the search as hashes, and only
+    those that may be similar to others are fetched again as text.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rows = numbered(in_small_batches(docs).select(*columns))
-    split = F.split("text", "\n", -1)
-    lines = rows.select("_row", "doc_id", F.posexplode(split).alias("_line", "text")).filter(
+    lines = rows.select("_row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("_line", "text")).filter(
         (F.length("text") >= CHARACTERS) | F.col("text").rlike(r"\S"))
+    # Two hashes, because lines of a large table are too many for one.
+    same = [F.xxhash64("text").alias("_same"), F.hash("text").alias("_check")]
     # Nulls sort first in structs, so a flag puts null ids last.
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "_line")
-    merged = stored(lines.groupBy(F.xxhash64("text").alias("id")).agg(
-        F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"), F.any_value("text").alias("text"))
-                    .withColumn("bands", signature("text")), "lines")
-    signed = merged.select(F.explode("bands").alias("group"), "id")
+    merged = stored(lines.select(*same, place.alias("place"), marks("text").alias("marks")).groupBy("_same", "_check").agg(
+        F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"), F.any_value("marks").alias("marks"))
+                    .select("*", F.monotonically_increasing_id().alias("id")), "lines")
+    signed = merged.select(F.explode("marks.bands").alias("group"), "id")
     common = signed.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("group")
-    shared = stored(signed.join(common, "group"), "bands")
-    chosen = merged.join(shared.select("id").distinct(), "id").select("id", "text")
-    clusters = maybe_similar(shared.join(chosen.select("id", line_sketch("text").alias("sketch")), "id"))
-    members = clusters.withColumnRenamed("root", "group").join(merged.select("id", "text"), "id")
-    components = similar_within(members, character_sets, PERCENT, verified_groups)
-    joined = merged.drop("text", "bands").join(components, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    clusters = maybe_similar(signed.join(common, "group").join(merged.select("id", "marks.sketch"), "id"))
+    members = clusters.withColumnRenamed("root", "group").join(merged.select("id", "place._row", "place._line"), "id")
+    components = similar_within(members.join(lines.select("_row", "_line", "text"), ["_row", "_line"]), character_sets, PERCENT, verified_groups)
+    joined = merged.drop("marks").join(components, "id", "left").withColumn("root", F.coalesce("root", "id"))
     first = joined.groupBy("root").agg(F.min("place").alias("first"), F.sum("copies").alias("copies")).filter("copies > 1")
-    known = joined.select("id", "root").join(first, "root").select("id", "first")
-    dropped = (lines.select("_row", "_line", F.xxhash64("text").alias("id")).join(known, "id")
+    known = joined.select("_same", "_check", "root").join(first, "root").select("_same", "_check", "first")
+    dropped = (lines.select("_row", "_line", *same).join(known, ["_same", "_check"])
                .filter((F.col("first._row") != F.col("_row")) | (F.col("first._line") != F.col("_line")))
-               .groupBy("_row").agg(F.collect_set("_line").alias("_dropped")))
-    left = F.filter(split, lambda _, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return rows.join(dropped, "_row", "left").select(
+               .groupBy("_row").agg(F.array_sort(F.collect_set("_line")).alias("_dropped")))
+    left = rows.join(dropped, "_row", "left").withColumn("_lines", F.split("text", "\n", -1))
+    # What lies between the dropped lines, so that a text with very many of them is passed once.
+    starts = F.concat(F.array(F.lit(1)), F.transform("_dropped", lambda line: line + 2))
+    ends = F.concat("_dropped", F.array(F.size("_lines")))
+    kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice("_lines", start, end - start + 1)))
+    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return left.select(
         *[text.alias(c) if c == "text" else F.col(c) for c in columns],
-        F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
