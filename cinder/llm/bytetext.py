@@ -112,7 +112,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         sums = np.zeros(len(part), np.uint64)
         np.cumsum(_PAIRS[part[:-1], part[1:]] * up[:len(part) - 1], out=sums[1:])
         first, last = starts[row:stop] - low, ends[row:stop] - low - 1
-        found[row:stop] = (sums[last] - sums[first] + _LAST[part[last]] * up[last]) * down[first]
+        ended = sums + _LAST[part] * up[:len(part)]
+        found[row:stop] = (ended[last] - sums[first]) * down[first]
         row = stop
     return mix(found)
 

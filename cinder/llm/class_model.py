@@ -10,18 +10,18 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cinder.llm.bytetext import PIECE_BYTES, Texts, mix, pieces, words
-from cinder.llm.groups import by_group, whole_groups
-from cinder.llm.storage import in_small_batches, numbered, remainder_of_id, stored
+from cinder.llm.storage import in_small_batches, remainder_of_id, stored
 from cinder.sources.tables import load_table
 
 CLASSES = 64
 # The clustering moves TYPES types: the end, the most frequent words, and ENDINGS groups of the other words by their last bytes.
-# Each of these other words then gets the class that its own neighbours make most likely.
+# Each of these other words then moves to the class that its own neighbours make most likely, ROUNDS times.
 TYPES, ENDINGS = 2048, 512
 FREQUENT = 1 << 17  # words whose counts and classes every task holds; those of the others are joined
-SWEEPS = 6
+SWEEPS, ROUNDS = 6, 4
 PARTS = 8
 END = np.uint64(0)  # the token that ends a text
 
@@ -102,23 +102,51 @@ def neighbours(held: Broadcast, classes: np.ndarray):
     return count
 
 
-def likeliest_classes(after: np.ndarray, before: np.ndarray):
-    """A function from grouped rows ``word, around, n`` to ``word, n, class``.
+def best_classes(batches: Iterator[pa.RecordBatch], shares: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+    """For rows ``word, around`` the words, where each one's contexts start, the contexts, their counts, and the likeliest classes.
 
-    ``after`` and ``before`` have the log likelihood of each class (the columns) after and before another (the rows).
+    ``shares`` has the log share of each class (the columns) after another (the
+    rows), and ``weights`` what a class costs each of its words.
     """
+    after = shares - weights
+    after[:, 0] = -np.inf  # the end's own class
+    for batch in batches:
+        borders = np.append(0, np.cumsum(batch.column(1).value_lengths().to_numpy()))
+        row = 0
+        while row < len(batch):
+            stop = max(row + 1, int(np.searchsorted(borders, borders[row] + (1 << 14), "right")) - 1)
+            part = batch.slice(row, stop - row)
+            around, n = (column.to_numpy() for column in part.column(1).flatten().flatten())
+            starts = borders[row:stop] - borders[row]
+            value = np.add.reduceat(n[:, None] * (after[around // CLASSES] + shares.T[around % CLASSES]), starts)
+            yield part.column(0), starts, around, n, np.argmax(value, axis=1)
+            row = stop
+
+
+def likeliest_classes(shares: np.ndarray, weights: np.ndarray):
+    """A function from rows ``word, around`` to ``word, n, class``."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
-            words_, around, n = (table.column(i).to_numpy() for i in range(3))
-            starts = np.flatnonzero(np.append(True, words_[1:] != words_[:-1]))
-            value = np.add.reduceat(n[:, None] * (after[around // CLASSES] + before[around % CLASSES]), starts)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(words_[starts]), pa.array(np.add.reduceat(n, starts)), pa.array(np.argmax(value, axis=1))], ["word", "n", "class"])
+        for names, starts, _, n, best in best_classes(batches, shares, weights):
+            yield pa.RecordBatch.from_arrays([names, pa.array(np.add.reduceat(n, starts)), pa.array(best)], ["word", "n", "class"])
 
     return choose
 
 
+def moved_steps(shares: np.ndarray, weights: np.ndarray):
+    """A function from rows ``word, around`` to how often each class follows another once all words are in their likeliest class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES, CLASSES), np.int64)
+        for _, starts, around, n, best in best_classes(batches, shares, weights):
+            own = np.repeat(best, np.diff(np.append(starts, len(n))))
+            np.add.at(total, (around // CLASSES, own), n)
+            np.add.at(total, (own, around % CLASSES), n)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.reshape(-1))], ["step", "n"])
+
+    return count
+
+
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """Classes of types that make the type pairs likely.
 
@@ -267,11 +295,18 @@ def train(texts: DataFrame) -> tuple[DataFrame, ClassModel, int, int]:
     classes = exchange(pairs)
     member = np.eye(CLASSES)[classes]
     table = member.T @ pairs @ member
+    # Added up first, a word has no more rows than there are pairs of classes.
+    around = texts.select("text").mapInArrow(neighbours(held, classes), "word long, around long, n long").groupBy("word", "around").agg(
+        F.sum("n").alias("n"))
+    contexts = stored(around.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("around", "n"))).alias("around")), "contexts")
+    fixed = member[:TYPES - ENDINGS].T @ pairs[:TYPES - ENDINGS, :TYPES - ENDINGS] @ member[:TYPES - ENDINGS]
+    for _ in range(ROUNDS - 1):
+        moved = contexts.mapInArrow(moved_steps(log_shares(table), np.log10(table.sum(axis=0) + 1)), "step long, n long").groupBy("step").agg(
+            F.sum("n").alias("n")).toPandas().to_numpy(np.int64)
+        table = fixed.copy()
+        table.reshape(-1)[moved[:, 0]] += moved[:, 1]
     shares = log_shares(table)
-    after = shares - np.log10(table.sum(axis=0) + 1)
-    after[:, 0] = -np.inf  # the end's own class
-    around = texts.select("text").mapInArrow(neighbours(held, classes), "word long, around long, n long")
-    known = stored(by_group(around, "word").mapInArrow(likeliest_classes(after, shares.T), "word long, n long, class long"), "classes")
+    known = stored(contexts.mapInArrow(likeliest_classes(shares, np.log10(table.sum(axis=0) + 1)), "word long, n long, class long"), "classes")
     others = known.orderBy(F.desc("n"), "word").limit(len(top) - len(typed)).toPandas()
     words_ = np.append(hashes[typed], others["word"].to_numpy(np.int64).view(np.uint64))
     order = np.argsort(words_)
@@ -289,30 +324,36 @@ def train(texts: DataFrame) -> tuple[DataFrame, ClassModel, int, int]:
     return known, ClassModel(lexicon, model.endings, log_shares(table), np.log10(table.sum(axis=0) + sizes + 1)), int(total), int(distinct)
 
 
+PARTIAL = pa.struct({
+    "n_tokens": pa.int64(), "n_known": pa.int64(), "counts": pa.float64(), "paths": pa.float64(),
+    "steps": pa.list_(pa.struct(dict.fromkeys(["a", "b", "before", "own"], pa.int64())))})
+
+
 def partial_scores(held: Broadcast):
-    """A function from ``row, text`` to what a task can tell of each text: see ``score_texts``."""
+    """A column function from texts to what a task can tell of each: see ``score_texts``."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(from_arrow_type(PARTIAL))
+    def score(column: pa.Array) -> pa.Array:
         model = held.value
-        for batch in batches:
-            for texts in pieces(batch.column(1), 4 * PIECE_BYTES):
-                hashes, endings, borders = tokens(texts)
-                counts, codes = model.look_up(hashes, endings)
-                paths = model.transitions[np.append(0, codes[:-1]), codes] - model.totals[codes]
-                at, steps = open_steps(hashes, codes)
-                paths[at] = 0
-                add = lambda values, first=borders[:-1]: pa.array(np.add.reduceat(values, first))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(texts.first, len(texts)), pa.array(np.diff(borders)), add((counts > 0).astype(np.int64)),
-                    add(np.log10(counts + 1)), add(paths),
-                    pa.ListArray.from_arrays(pa.array(np.searchsorted(at, borders), pa.int32()), steps)],
-                    ["row", "n_tokens", "n_known", "counts", "paths", "steps"])
+        found = [pa.array([], PARTIAL)]
+        for texts in pieces(column, 4 * PIECE_BYTES):
+            hashes, endings, borders = tokens(texts)
+            counts, codes = model.look_up(hashes, endings)
+            paths = model.transitions[np.append(0, codes[:-1]), codes] - model.totals[codes]
+            at, steps = open_steps(hashes, codes)
+            paths[at] = 0
+            add = lambda values, first=borders[:-1]: pa.array(np.add.reduceat(values, first))
+            found.append(pa.StructArray.from_arrays([
+                pa.array(np.diff(borders)), add((counts > 0).astype(np.int64)), add(np.log10(counts + 1)), add(paths),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(at, borders), pa.int32()), steps)],
+                ["n_tokens", "n_known", "counts", "paths", "steps"]))
+        return pa.concat_arrays(found)
 
     return score
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` plus ``n_tokens, n_known, train_tokens, base_score, score``, learning from the texts of ``training``.
+    """``docs`` without ``text``, plus ``n_tokens, n_known, train_tokens, base_score, score``, learning from the texts of ``training``.
 
     Tokens are runs without ASCII white space, with A to Z lower-cased, and
     one end for each text; null texts are empty. ``base_score`` adds up
@@ -328,10 +369,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     known, model, total, distinct = train(training)
-    rows = numbered(docs)
-    partial = stored(rows.select("_row", "text").mapInArrow(
-        partial_scores(spark.sparkContext.broadcast(model)),
-        "row long, n_tokens long, n_known long, counts double, paths double, steps array<struct<a: long, b: long, before: long, own: long>>"), "scores")
+    columns = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    score = partial_scores(spark.sparkContext.broadcast(model))
+    # Scored and numbered in one pass: the texts are not written again.
+    rows = stored(docs.select(F.struct(*columns).alias("_doc"), score("text").alias("_found")).select(
+        F.monotonically_increasing_id().alias("row"), "_doc", "_found.*"), "scores")
+    partial = rows.drop("_doc")
     pairs = np.arange(CLASSES * CLASSES)
     paths = spark.createDataFrame([(int(p // CLASSES), int(p % CLASSES), float(model.transitions[p // CLASSES, p % CLASSES] - model.totals[p % CLASSES]))
                                    for p in pairs], "before long, own long, path double")
@@ -341,15 +384,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     summed = partial.drop("steps").join(rare, "row", "left").withColumns({
         "sum": F.col("counts") + F.coalesce("_counts", F.lit(0.0)), "paths": F.col("paths") + F.coalesce("_paths", F.lit(0.0))})
     scored = summed.select(
-        F.col("row").alias("_row"), "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
+        "row", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("sum") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
         (F.col("sum") + F.col("paths")).alias("score"))
-    columns = [c for c in docs.columns if c not in scored.columns]
-    return rows.select("_row", *columns).join(scored, "_row").drop("_row")
+    return rows.select("row", "_doc").join(scored, "row").select("_doc.*", *scored.columns[1:])
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents by a model of those whose crc32(doc_id) modulo 7 isn't 2."""
     docs = load_table(spark, folder, "documents").select("doc_id", "text", (remainder_of_id("doc_id", 7) == 2).alias("held_out"))
-    return score_texts(docs, docs.filter(~F.col("held_out"))).drop("text")
+    return score_texts(docs, docs.filter(~F.col("held_out")))

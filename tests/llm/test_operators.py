@@ -221,10 +221,10 @@ def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
     pairs = [(f"{common[0][i]} {rare[1][i]}", f"{rare[1][i]} {common[0][i]}") for i in range(300)]
     pairs += [(f"{rare[0][i]} {rare[1][i]}", f"{rare[1][i]} {rare[0][i]}") for i in range(300)] + [("w1 new", "new w1")]
     docs = spark.createDataFrame([(i, text) for i, pair in enumerate(pairs) for text in pair], "doc_id long, text string")
-    found = {r.text: r.score for r in class_model.score_texts(docs, training).collect()}
+    found = {r.words: r.score for r in class_model.score_texts(docs.withColumn("words", F.col("text")), training).collect()}
     assert np.mean([found[right] > found[wrong] for right, wrong in pairs[:-1]]) > 0.98
     monkeypatch.setattr(class_model, "FREQUENT", 1700)  # the classes of the others are joined
-    joined = {r.text: r.score for r in class_model.score_texts(docs, training).collect()}
+    joined = {r.words: r.score for r in class_model.score_texts(docs.withColumn("words", F.col("text")), training).collect()}
     assert found.keys() == joined.keys() and np.allclose([found[t] for t in found], [joined[t] for t in found])
 
 
