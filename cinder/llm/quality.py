@@ -18,7 +18,7 @@ from cinder.sources.tables import load_table
 CHUNK, STEP = 512, 448  # bytes of a chunk, and from one chunk's start to the next
 WIDTH, STRIDE, VALUES, FILTERS = 8, 4, 8, 24  # bytes a filter sees, steps between them, values of a byte, filters
 SAMPLE = 2000  # training documents of each label at most
-SAMPLE_CHUNKS = 16  # evenly spaced chunks of a training document at most
+BLOCK = 256  # chunks looked at at once
 THRESHOLD = 0.3
 
 
@@ -63,11 +63,12 @@ class Network:
         return np.ascontiguousarray(views)
 
     def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each filter's largest response in each chunk, where it was, and all windows."""
+        """Each filter's largest response in each chunk, where it was, and what the filter saw there."""
         windows = self.windows(chunks)
         found = windows.reshape(-1, WIDTH * VALUES) @ self.parts["filters"]
         found = found.reshape(len(chunks), -1, FILTERS)
-        return np.maximum(found.max(axis=1) + self.parts["shift"], 0), found, windows
+        place = found.argmax(axis=1)
+        return np.maximum(found.max(axis=1) + self.parts["shift"], 0), place, windows[np.arange(len(chunks))[:, None], place]
 
     def judge(self, pooled: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities of documents whose chunks start at ``borders``, and what they rest on."""
@@ -78,13 +79,14 @@ class Network:
     def score(self, texts: Texts) -> np.ndarray:
         """One probability for each text, from all its bytes."""
         starts, owner = chunk_starts(texts)
-        pooled = [self.strongest(chunk_bytes(texts, starts[i:i + 256], owner[i:i + 256]))[0]
-                  for i in range(0, len(starts), 256)]
+        pooled = [self.strongest(chunk_bytes(texts, starts[i:i + BLOCK], owner[i:i + BLOCK]))[0]
+                  for i in range(0, len(starts), BLOCK)]
         return self.judge(np.concatenate(pooled), np.flatnonzero(np.diff(owner, prepend=-1)))[0]
 
     def gradients(self, chunks: np.ndarray, borders: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the log loss; only a filter's strongest window has one."""
-        pooled, found, windows = self.strongest(chunks)
+        blocks = [self.strongest(chunks[i:i + BLOCK]) for i in range(0, len(chunks), BLOCK)]
+        pooled, place, windows = (np.concatenate(part) for part in zip(*blocks, strict=True))
         scores, both = self.judge(pooled, borders)
         error = ((scores - labels) / len(labels)).astype(np.float32)
         counts = np.diff(np.append(borders, len(chunks)))
@@ -92,9 +94,8 @@ class Network:
         mean, top = np.split(error[:, None] * self.parts["weights"], 2, axis=1)
         slope = mean[owner] / counts[owner][:, None] + top[owner] * (pooled == both[owner, FILTERS:])
         slope *= pooled > 0
-        place = found.argmax(axis=1)
         chunk = np.arange(len(chunks))[:, None]
-        filters = np.einsum("cfw,cf->wf", windows[chunk, place], slope)
+        filters = np.einsum("cfw,cf->wf", windows, slope)
         values = slope[:, :, None] * self.parts["filters"].T
         seen = chunks[chunk[:, :, None], place[:, :, None] * STRIDE + np.arange(WIDTH)]
         bytes_slope = np.zeros((256, VALUES), np.float32)
@@ -125,15 +126,12 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch:
 
 
 def training_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Up to SAMPLE_CHUNKS evenly spaced chunks of each text, as one binary value."""
+    """All chunks of each text, as one binary value."""
     for batch in batches:
         for texts in pieces(batch.column(1)):
             starts, owner = chunk_starts(texts)
-            rows = []
-            for row in range(len(texts)):
-                own = np.flatnonzero(owner == row)
-                own = own[np.unique(np.linspace(0, len(own) - 1, SAMPLE_CHUNKS).astype(int))]
-                rows.append(chunk_bytes(texts, starts[own], owner[own]).tobytes())
+            borders = np.searchsorted(owner, np.arange(len(texts) + 1))
+            rows = [chunk_bytes(texts, starts[a:b], owner[a:b]).tobytes() for a, b in zip(borders, borders[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), pa.array(rows, pa.binary())],
                                              ["label", "chunks"])
 
@@ -142,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
     """Fit a network to ``labels`` (``doc_id, label``) of at most ``sample`` documents of each label.
 
     The ids with the lowest hashes are taken, so the sample depends neither on
-    partitions nor on order. An id with several labels counts as 1 if any is;
+    partitions nor on order. Their texts are learned from in full. An id with several labels counts as 1 if any is;
     one with several texts gives one of them. Without any labelled text the
     network is untrained and its scores carry no meaning.
     """
