@@ -16,8 +16,8 @@ PATTERNS = {
     "ip": (".", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": ("", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
-    # Words with a digit, the only ones considered as further identifiers.
-    "other": ("", r"(?<!\S)[^\s0-9]*+[0-9]\S*+"),
+    # Further identifiers are sought among the words that have a digit, an at sign or another sign between letters.
+    "other": ("", r"(?<!\S)(?=\S*?(?:[0-9@]|[A-Za-z][^\sA-Za-z'\x{80}-\x{10FFFF}-]+[A-Za-z]))\S++"),
 }
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 ROUNDS, SUPPORT, CONFIDENCE = 3, 3, 0.8
@@ -26,9 +26,11 @@ ROUNDS, SUPPORT, CONFIDENCE = 3, 3, 0.8
 def found(kind: str) -> Column:
     """All matches of a kind in ``text``: their number, the characters since the last one, its context, the match."""
     needle, pattern = PATTERNS[kind]
-    worth = F.col("text").contains(needle) & F.col("text").rlike("[0-9]") if kind != "email" else F.col("text").contains(needle)
+    worth = F.col("text").contains(needle)
+    if kind not in ("email", "other"):
+        worth &= F.col("text").rlike("[0-9]")
     gaps, matches = F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    context = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(80)), r"(?<!\S)(\S+\s+\S+)\s+$", 1))
+    context = lambda gap: F.lower(F.regexp_extract(gap, r"(?<!\S)(\S++\s++\S++)\s++$", 1))
     listed = F.transform(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), lambda x, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("i"), F.length(x["gap"]).alias("gap"), context(x["gap"]).alias("context"),
         x["match"].alias("match")))
