@@ -110,6 +110,7 @@ def best_classes(batches: Iterator[pa.RecordBatch], shares: np.ndarray, weights:
     """
     after = shares - weights
     after[:, 0] = -np.inf  # the end's own class
+    both = (after[:, None] + shares.T).reshape(-1, CLASSES)
     for batch in batches:
         borders = np.append(0, np.cumsum(batch.column(1).value_lengths().to_numpy()))
         row = 0
@@ -118,7 +119,7 @@ def best_classes(batches: Iterator[pa.RecordBatch], shares: np.ndarray, weights:
             part = batch.slice(row, stop - row)
             around, n = (column.to_numpy() for column in part.column(1).flatten().flatten())
             starts = borders[row:stop] - borders[row]
-            value = np.add.reduceat(n[:, None] * (after[around // CLASSES] + shares.T[around % CLASSES]), starts)
+            value = np.add.reduceat(n[:, None] * both[around], starts)
             yield part.column(0), starts, around, n, np.argmax(value, axis=1)
             row = stop
 
