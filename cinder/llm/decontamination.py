@@ -1,4 +1,4 @@
-"""Benchmark passages in training text, found through positional inverted indexes."""
+"""Benchmark passages in training text, found through a stored positional inverted index."""
 
 from __future__ import annotations
 
@@ -7,86 +7,116 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.llm.bytetext import LETTERS_DIGITS, PIECE_BYTES, Texts, Words, pieces, words
-from cinder.llm.storage import in_small_batches
+from cinder.llm.bytetext import LETTERS_DIGITS, PIECE_BYTES, pieces, words
+from cinder.llm.storage import in_small_batches, numbered, stored
 from cinder.sources.tables import load_table
 
 WINDOW = 10
 SLOP = 20
-# Phrases sent to the tasks at once; a larger benchmark takes several passes over the text.
+# Phrases sent to the tasks at once; a larger benchmark takes several passes over the index.
 PHRASES_PER_PASS = 1 << 18
 
+# A row of the index holds the postings of about a megabyte of text, or of one longer text. ``terms`` are the sorted
+# hashes of its words, ``counts`` how often each occurs, and ``gaps`` the steps from one position to the next, list
+# after list. Positions number the words of the whole segment; ``sizes`` has the number of words of each text in ``ids``.
+INDEX = pa.schema([("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("terms", pa.list_(pa.int64())),
+                   ("counts", pa.list_(pa.int32())), ("gaps", pa.list_(pa.int32()))])
+INDEX_COLUMNS = "ids array<long>, sizes array<long>, terms array<long>, counts array<int>, gaps array<int>"
 MATCHES = pa.schema([("doc_id", pa.int64()), ("item_id", pa.string()), ("kind", pa.string()), ("position", pa.int64())])
-HITS = "n_words long, words array<long>, items array<string>"
-
-
-class PositionalIndex:
-    """Postings of one piece of text: the sorted positions of every word."""
-
-    def __init__(self, found: Words):
-        self.words = found.hashes
-        self.positions = np.argsort(self.words, kind="stable")
-        self.terms = self.words[self.positions]
-        self.text = np.searchsorted(found.offsets, np.arange(len(self.words)), "right") - 1
-
-    def lists(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each term's postings begin and end."""
-        return np.searchsorted(self.terms, terms, "left"), np.searchsorted(self.terms, terms, "right")
-
-    def postings(self, begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All positions of the given lists, and which list each is from."""
-        owner = np.repeat(np.arange(len(count)), count)
-        return self.positions[begin[owner] + np.arange(len(owner)) - (np.cumsum(count) - count)[owner]], owner
+HITS = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("words", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))])
+
+
+def index_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index segments of the rows ``id, text``."""
+    for batch in batches:
+        for texts in pieces(batch.column(1), 4 * PIECE_BYTES):
+            found = words(texts, LETTERS_DIGITS)
+            positions = np.argsort(found.hashes, kind="stable")
+            terms, counts = np.unique(found.hashes, return_counts=True)
+            lists = [batch.column(0).slice(texts.first, len(texts)), np.diff(found.offsets), terms.view(np.int64), counts,
+                     np.diff(positions, prepend=0)]
+            yield pa.RecordBatch.from_arrays([
+                pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values).cast(field.type.value_type))
+                for values, field in zip(lists, INDEX, strict=True)], schema=INDEX)
+
+
+def word_index(docs: DataFrame, key: str) -> DataFrame:
+    """The positional index of the column ``text``, with the long column ``key`` naming the texts, written once."""
+    rows = in_small_batches(docs).select(F.col(key).cast("long"), "text")
+    return stored(rows.mapInArrow(index_texts, INDEX_COLUMNS), "word-index")
+
+
+class Segment:
+    """The postings of one row of the index, and where the terms that are sought have theirs."""
+
+    def __init__(self, row: dict[str, np.ndarray], sought: np.ndarray):
+        terms, counts = row["terms"].view(np.uint64), row["counts"]
+        self.offsets = np.append(0, np.cumsum(row["sizes"]))
+        self.positions = np.cumsum(row["gaps"], dtype=np.int64)
+        self.width = len(self.positions) + 1
+        # One ascending key per posting: the number of its term, then the position.
+        self.keys = np.repeat(np.arange(len(terms)), counts) * self.width + self.positions
+        self.term = np.searchsorted(terms, sought)
+        known = self.term < len(terms)
+        known[known] = terms[self.term[known]] == sought[known]
+        self.term[~known] = 0
+        self.count = np.zeros(len(sought), np.int64)
+        self.count[known] = counts[self.term[known]]
+        self.begin = np.append(0, np.cumsum(counts))[self.term]
+
+    def text_of(self, positions: np.ndarray) -> np.ndarray:
+        """Which text of the segment each position lies in."""
+        return np.searchsorted(self.offsets, positions, "right") - 1
+
+    def rarest_first(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases with all terms present, their terms from the rarest on, and the rarest one's postings with their phrase."""
+        live = np.flatnonzero(self.count[phrases].min(axis=1) > 0)
+        order = np.argsort(self.count[phrases[live]], axis=1, kind="stable")
+        rarest = phrases[live, order[:, 0]]
+        count = self.count[rarest]
+        owner = np.repeat(np.arange(len(live)), count)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        return live, order, self.positions[self.begin[rarest][owner] + place], owner
 
     def phrases(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Exact occurrences of equally long phrases: the phrase and the first word's position.
+        """Exact occurrences of equally long phrases: the phrase, and the position of its first word.
 
-        The rarest term's postings, shifted to the phrase's start, are
-        intersected with the next rarest term's, and so on.
+        The postings of each phrase's rarest term, shifted to the phrase's
+        start, are intersected with those of the next rarest, and so on.
         """
-        begin, end = self.lists(phrases)
-        count = end - begin
-        live = np.flatnonzero(count.min(axis=1) > 0)
-        order = np.argsort(count[live], axis=1, kind="stable")
-        rarest = order[:, 0]
-        start, owner = self.postings(begin[live, rarest], count[live, rarest])
-        start = start - rarest[owner]
-        length = phrases.shape[1]
-        inside = (start >= 0) & (start + length <= len(self.words))
+        live, order, at, owner = self.rarest_first(phrases)
+        start, length = at - order[owner, 0], phrases.shape[1]
+        inside = (start >= 0) & (start + length < self.width)
         start, owner = start[inside], owner[inside]
-        same_text = self.text[start] == self.text[start + length - 1]
-        start, owner = start[same_text], owner[same_text]
+        whole = self.text_of(start) == self.text_of(start + length - 1)
+        start, owner = start[whole], owner[whole]
         for k in range(1, length):
-            term = order[owner, k]
-            agrees = self.words[start + term] == phrases[live[owner], term]
+            shift = order[owner, k]
+            wanted = self.term[phrases[live[owner], shift]] * self.width + start + shift
+            agrees = self.keys[np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)] == wanted
             start, owner = start[agrees], owner[agrees]
         return live[owner], start
 
     def near(self, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
         """Occurrences of each phrase's rarest term with all its other terms within ``slop`` words of it."""
-        begin, end = self.lists(phrases)
-        count = end - begin
-        live = np.flatnonzero(count.min(axis=1) > 0)
-        rarest = np.argmin(count[live], axis=1)
-        at, owner = self.postings(begin[live, rarest], count[live, rarest])
-        # One sorted key per posting: the term's rank, then the position.
-        distinct = np.unique(self.terms)
-        keys = np.searchsorted(distinct, self.terms) * np.int64(len(self.words) + 1) + self.positions
-        for k in range(phrases.shape[1]):
-            base = np.searchsorted(distinct, phrases[live[owner], k]) * np.int64(len(self.words) + 1)
-            low = np.maximum(at - slop, np.searchsorted(self.text, self.text[at], "left"))
-            high = np.minimum(at + slop, np.searchsorted(self.text, self.text[at], "right") - 1)
-            agrees = np.searchsorted(keys, base + low, "left") < np.searchsorted(keys, base + high, "right")
+        live, order, at, owner = self.rarest_first(phrases)
+        for k in range(1, phrases.shape[1]):
+            base = self.term[phrases[live[owner], order[owner, k]]] * self.width
+            text = self.text_of(at)
+            low, high = np.maximum(at - slop, self.offsets[text]), np.minimum(at + slop, self.offsets[text + 1] - 1)
+            agrees = np.searchsorted(self.keys, base + low, "left") < np.searchsorted(self.keys, base + high, "right")
             at, owner = at[agrees], owner[agrees]
         return live[owner], at
 
 
-def item_phrases(texts: list[str | None], window: int = WINDOW) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Distinct runs of ``window`` words by length, as ``{length: (item index, words)}``; short items are one run."""
+def item_phrases(texts: list[str | None], window: int = WINDOW) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """All terms of the items, and for each length of phrase the items' numbers and the phrases as numbers of terms.
+
+    A phrase is a run of ``window`` words; an item with fewer words is one phrase.
+    """
     found: dict[int, list[tuple[int, np.ndarray]]] = {}
     item = 0
     for part in pieces(pa.array(texts, pa.string())):
@@ -98,8 +128,9 @@ def item_phrases(texts: list[str | None], window: int = WINDOW) -> dict[int, tup
                 views = np.unique(np.lib.stride_tricks.sliding_window_view(own, length), axis=0)
                 found.setdefault(length, []).append((item, views))
             item += 1
-    return {length: (np.repeat([i for i, _ in runs], [len(v) for _, v in runs]), np.concatenate([v for _, v in runs]))
-            for length, runs in found.items()}
+    terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *(views.ravel() for runs in found.values() for _, views in runs)]))
+    return terms, [(np.repeat([i for i, _ in runs], [len(v) for _, v in runs]),
+                    np.searchsorted(terms, np.concatenate([v for _, v in runs]))) for runs in found.values()]
 
 
 def item_blocks(items: DataFrame) -> Iterator[pd.DataFrame]:
@@ -115,40 +146,45 @@ def item_blocks(items: DataFrame) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(held, columns=["id", "text"])
 
 
-HIT_TYPE = pa.struct([("n_words", pa.int64()), ("words", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))])
+def search(index: DataFrame, items: DataFrame, window: int, answer, schema: str) -> DataFrame:
+    """Search every segment of the index for the phrases of all items, a block of items at a time.
 
+    ``answer(ids, segment, item_ids, phrases)`` makes a batch of rows from
+    one segment. Segments are searched where they are read, without a shuffle.
+    """
+    context, result = index.sparkSession.sparkContext, None
+    for block in item_blocks(items):
+        held = context.broadcast((block["id"].to_numpy(), *item_phrases(list(block["text"]), window)))
 
-def piece_hits(texts: Texts, ids: np.ndarray, by_length: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.Array:
-    """For each text of a piece: its number of words, those inside an occurrence, and the items that occur."""
-    found = words(texts, LETTERS_DIGITS)
-    edges = np.zeros(len(found.hashes) + 1, np.int64)
-    items: dict[int, set[str]] = {}
-    index = PositionalIndex(found) if by_length else None
-    for length, (owners, phrases) in by_length.items():
-        phrase, start = index.phrases(phrases)
-        np.add.at(edges, start, 1)
-        np.add.at(edges, start + length, -1)
-        for text, item in np.unique(np.stack([index.text[start], owners[phrase]], axis=1), axis=0):
-            items.setdefault(int(text), set()).add(ids[item])
-    hit = np.flatnonzero(np.cumsum(edges)[:-1])
-    borders = np.searchsorted(hit, found.offsets)
-    own = hit - np.repeat(found.offsets[:-1], np.diff(borders))
-    return pa.StructArray.from_arrays([
-        pa.array(np.diff(found.offsets), pa.int64()),
-        pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(own, pa.int64())),
-        pa.array([sorted(items.get(row, set()) - {None}) for row in range(len(texts))], HIT_TYPE[2].type)],
-        fields=list(HIT_TYPE))
-
+        def look_up(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
+            item_ids, terms, phrases = held.value
+            for batch in batches:
+                for row in range(len(batch)):
+                    own = {name: batch.column(name)[row].values for name in INDEX.names}
+                    numbers = {name: own[name].to_numpy() for name in INDEX.names if name != "ids"}
+                    yield answer(own["ids"], Segment(numbers, terms), item_ids, phrases)
 
-def phrase_finder(phrases: Broadcast):
-    """A column function from texts to their hits of the phrases."""
+        found = index.mapInArrow(look_up, schema)
+        result = found if result is None else result.unionByName(found)
+    return result
 
-    @F.arrow_udf(HITS)
-    def look_up(column: pa.Array) -> pa.Array:
-        parts = [piece_hits(texts, *phrases.value) for texts in pieces(column, 4 * PIECE_BYTES)]
-        return pa.concat_arrays(parts) if parts else pa.array([], HIT_TYPE)
 
-    return look_up
+def text_hits(ids: pa.Array, segment: Segment, item_ids: np.ndarray, phrases: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """For each text of a segment: its number of words, those inside an occurrence, and the items that occur."""
+    edges = np.zeros(segment.width, np.int64)
+    items: dict[int, set[str]] = {}
+    for owners, runs in phrases:
+        phrase, start = segment.phrases(runs)
+        np.add.at(edges, start, 1)
+        np.add.at(edges, start + runs.shape[1], -1)
+        for text, item in np.unique(np.stack([segment.text_of(start), owners[phrase]], axis=1), axis=0):
+            items.setdefault(int(text), set()).add(item_ids[item])
+    hit = np.flatnonzero(np.cumsum(edges))
+    borders = np.searchsorted(hit, segment.offsets)
+    own = hit - np.repeat(segment.offsets[:-1], np.diff(borders))
+    return pa.RecordBatch.from_arrays([
+        ids, pa.array(np.diff(segment.offsets)), pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(own, pa.int64())),
+        pa.array([sorted(items.get(row, set()) - {None}) for row in range(len(ids))], HITS.field("items").type)], schema=HITS)
 
 
 def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = SLOP) -> DataFrame:
@@ -161,30 +197,28 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop:
     letters, digits and non-ASCII characters, without regard to the case of A
     to Z. Null and empty texts have no words and match nothing.
     """
-    spark = in_small_batches(docs).sparkSession
-    result = spark.createDataFrame([], "doc_id long, item_id string, kind string, position long")
-    for block in item_blocks(items):
-        held = spark.sparkContext.broadcast((block["id"].to_numpy(), item_phrases(list(block["text"]), window)))
 
-        def matches(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            ids, by_length = held.value
-            for batch in batches:
-                for texts in pieces(batch.column(1), 4 * PIECE_BYTES):
-                    found = words(texts, LETTERS_DIGITS)
-                    index = PositionalIndex(found)
-                    keys = batch.column(0).slice(texts.first, len(texts))
-                    for owners, phrases in by_length.values():
-                        for kind, (phrase, at) in {"phrase": index.phrases(phrases),
-                                                   "near": index.near(phrases, slop)}.items():
-                            text = index.text[at]
-                            rows = np.unique(np.stack([text, at - found.offsets[text], owners[phrase]], axis=1), axis=0)
-                            yield pa.RecordBatch.from_arrays([
-                                keys.take(pa.array(rows[:, 0])), pa.array(ids[rows[:, 2]], pa.string()),
-                                pa.array([kind] * len(rows), pa.string()), pa.array(rows[:, 1])], schema=MATCHES)
-
-        found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(matches, result.schema)
-        result = result.unionByName(found)
-    return result
+    def matches(ids: pa.Array, segment: Segment, item_ids: np.ndarray, phrases: list) -> pa.RecordBatch:
+        found = [np.zeros((0, 4), np.int64)]
+        for owners, runs in phrases:
+            for kind, (phrase, at) in enumerate((segment.phrases(runs), segment.near(runs, slop))):
+                text = segment.text_of(at)
+                found.append(np.stack([text, at - segment.offsets[text], owners[phrase], np.full(len(at), kind)], axis=1))
+        text, at, item, kind = np.unique(np.concatenate(found), axis=0).T
+        return pa.RecordBatch.from_arrays([
+            ids.take(pa.array(text)), pa.array(item_ids[item], pa.string()),
+            pa.array(np.array(["phrase", "near"], object)[kind], pa.string()), pa.array(at)], schema=MATCHES)
+
+    return search(word_index(docs, "doc_id"), items, window, matches, "doc_id long, item_id string, kind string, position long")
+
+
+def passages(rows: DataFrame, key: str, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``key, n_words, n_hit, hit_items`` for every row; ``key`` must differ from row to row."""
+    found = search(word_index(rows, key), items, window, text_hits, "id long, n_words long, words array<long>, items array<string>")
+    every = lambda column: F.array_distinct(F.flatten(F.collect_list(column)))
+    return found.groupBy(F.col("id").alias(key)).agg(
+        F.max("n_words").alias("n_words"), F.size(every("words")).cast("long").alias("n_hit"),
+        F.array_sort(every("items")).alias("hit_items"))
 
 
 def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -197,23 +231,17 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     and ids are no matter. Columns of ``docs`` named like the new ones are
     replaced.
 
-    A task indexes the words of a few megabytes of text at a time and looks up
-    the phrases of the benchmark, which reaches the tasks in blocks of bounded
-    size. No text is shuffled.
+    The words of all texts are indexed once and the index is stored. The
+    phrases of the benchmark reach the tasks in blocks of bounded size.
     """
-    spark = in_small_batches(docs).sparkSession
-    columns = [F.col(c) for c in docs.columns if c not in ("n_words", "n_hit", "hit_items")]
-    marked = docs.select(*columns, F.struct(
-        F.lit(0).cast("long").alias("n_words"), F.array().cast("array<long>").alias("words"),
-        F.array().cast("array<string>").alias("items")).alias("_hits"))
-    for block in item_blocks(items):
-        held = spark.sparkContext.broadcast((block["id"].to_numpy(), item_phrases(list(block["text"]), window)))
-        found = marked.withColumn("_found", phrase_finder(held)("text"))
-        marked = found.select(*columns, F.struct(
-            F.col("_found.n_words"), F.array_union("_hits.words", "_found.words").alias("words"),
-            F.array_union("_hits.items", "_found.items").alias("items")).alias("_hits"))
-    return marked.select(*columns, "_hits.n_words", F.size("_hits.words").cast("long").alias("n_hit"),
-                         F.array_sort("_hits.items").alias("hit_items"))
+    rows = numbered(docs.drop("n_words", "n_hit", "hit_items"))
+    return rows.join(passages(rows, "_row", items, window), "_row").drop("_row")
+
+
+def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of any item."""
+    rows = numbered(docs)
+    return rows.join(passages(rows, "_row", items, window).filter("n_hit > 0"), "_row", "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
