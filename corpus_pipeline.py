@@ -37,8 +37,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    marked = decontamination.mark_contamination(docs, load_table(spark, folder, "benchmark"))
-    return marked.filter("n_hit = 0").select(docs.columns)
+    return decontamination.without_passages(docs, load_table(spark, folder, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
