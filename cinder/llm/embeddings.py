@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from cinder.llm.bytetext import mix
 from cinder.llm.groups import by_group, connected, group_pairs, in_blocks, smallest_linked, whole_groups
@@ -71,27 +72,23 @@ def matrix(values: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(v.ljust(width, b"\0") for v in values), np.float64).reshape(len(values), -1)
 
 
-def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector of ``id, copies, label, embedding`` at unit length, once for each of its buckets."""
-    for whole in batches:
-        for first in range(0, len(whole), 1024):
-            batch = whole.slice(first, 1024)
-            ids, copies, labels = (batch.column(i).to_numpy() for i in range(3))
-            rows = [np.array(v, float) for v in batch.column(3).to_pylist()]
-            sizes = np.array([len(v) for v in rows])
-            for size in np.unique(sizes):
-                own = np.flatnonzero(sizes == size)
-                vectors = np.stack([rows[i] for i in own])
-                vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                codes = buckets(vectors, labels[own] * 65537 + size)
-                bucket = codes.reshape(len(own), -1)
-                row = np.repeat(np.arange(len(own)), bucket.shape[1])
-                packed = np.array([v.tobytes() for v in vectors], object), np.array([c.tobytes() for c in codes], object)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(bucket.reshape(-1).view(np.int64)), pa.array(ids[own][row]), pa.array(copies[own][row]),
-                    pa.array(packed[0][row], pa.binary()), pa.array(packed[1][row], pa.binary())],
-                    ["bucket", "id", "copies", "vector", "codes"])
+@F.arrow_udf(StructType([StructField("vector", BinaryType()), StructField("codes", ArrayType(LongType()))]))
+def placed(labels: pa.Array, embeddings: pa.Array) -> pa.Array:
+    """Each vector at unit length, stored as bytes, and its bucket numbers by table and probe."""
+    labels, rows = labels.to_numpy(), [np.array(v, float) for v in embeddings.to_pylist()]
+    sizes = np.array([len(v) for v in rows], np.int64)
+    units, codes = np.empty(len(rows), object), np.empty((len(rows), TABLES, len(PROBES)), np.uint64)
+    for size in np.unique(sizes):
+        every = np.flatnonzero(sizes == size)
+        for own in np.array_split(every, 1 + len(every) // 1024):
+            vectors = np.stack([rows[i] for i in own])
+            vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            codes[own] = buckets(vectors, labels[own] * 65537 + size)
+            units[own] = [v.tobytes() for v in vectors]
+    borders = pa.array(np.arange(len(rows) + 1) * TABLES * len(PROBES), pa.int32())
+    return pa.StructArray.from_arrays([
+        pa.array(units, pa.binary()), pa.ListArray.from_arrays(borders, pa.array(codes.reshape(-1).view(np.int64)))], ["vector", "codes"])
 
 
 def count_links(cosine: float):
@@ -101,7 +98,7 @@ def count_links(cosine: float):
         for table in whole_groups(batches):
             keys, bucket, ids, copies, block, home = (table.column(i).to_numpy() for i in range(6))
             vectors = matrix(table.column(6).to_pylist())
-            codes = np.frombuffer(b"".join(table.column(7).to_pylist()), np.uint64).reshape(len(ids), -1, len(PROBES))
+            codes = table.column(7).combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1, len(PROBES))
             bucket = bucket.view(np.uint64)
             links = np.zeros(len(ids), np.int64)
             found = [np.zeros((2, 0), np.int64)]
@@ -134,10 +131,12 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     components, and one without a label, is linked with nothing.
 
     Equal vectors are merged first and count by their number. The others are
-    compared where they share a bucket of one of TABLES hash tables. Buckets
-    of any size are dealt out in blocks, each link is counted in one bucket
-    only, and no table of pairs is ever made. A pair at cosine 0.93 shares a
-    bucket of one table with probability 0.6, so 1 in 60,000 is missed.
+    compared where they share a bucket of one of TABLES hash tables. Only ids
+    are dealt to buckets; the vectors follow to those where two can meet.
+    Buckets of any size are dealt out in blocks, each link is counted in one
+    bucket only, and no table of pairs is ever made. A pair at cosine 0.93
+    shares a bucket of one table with probability 0.6 at 64 dimensions, so 1
+    in 60,000 is missed there, and 1 or 2 in 1,000 at 256 to 768 dimensions.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -145,14 +144,17 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     rows = vectors.select("vec_id", "label", "embedding", *same)
     merged = stored(rows.filter("_same IS NOT NULL").groupBy("_same", "_check").agg(
         F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least"), F.any_value("label").cast("long").alias("label"),
-        F.any_value("embedding").alias("embedding")).withColumn("id", F.monotonically_increasing_id()), "vectors")
-    spread = merged.select("id", "copies", "label", "embedding").mapInArrow(
-        placed, "bucket long, id long, copies long, vector binary, codes binary").withColumn("group", F.col("bucket"))
-    dealt = by_group(in_blocks(spread, "group", "id", limit=1024), "group")
+        F.any_value("embedding").alias("embedding")).withColumn("id", F.monotonically_increasing_id())
+                    .withColumn("_placed", placed("label", "embedding")).select("_same", "_check", "copies", "least", "id", "_placed.*"), "vectors")
+    places = merged.select("id", F.posexplode("codes").alias("_probe", "bucket"))
+    # Vectors meet in a bucket only if it is the own one of at least one of them.
+    owned = places.filter(F.col("_probe") % len(PROBES) == 0).select("bucket").distinct()
+    met = places.join(owned, "bucket", "left_semi").select("id", "bucket", F.col("bucket").alias("group"))
+    dealt = by_group(in_blocks(met, "group", "id", limit=1024).join(merged.select("id", "copies", "vector", "codes"), "id"), "group")
     counted = stored(dealt.select("group", "bucket", "id", "copies", "block", "home", "vector", "codes").mapInArrow(
         count_links(cosine), "a long, links long, b long"), "links")
     links = counted.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
-    found = stored(merged.drop("embedding").join(links, "id", "left").join(connected(counted), "id", "left")
+    found = stored(merged.drop("vector", "codes").join(links, "id", "left").join(connected(counted), "id", "left")
                    .withColumn("root", F.coalesce("root", "id")), "components")
     least = found.groupBy("root").agg(F.min("least").alias("component_id"))
     known = found.join(least, "root").select(
