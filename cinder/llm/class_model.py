@@ -20,7 +20,7 @@ CLASSES = 64
 # The clustering moves TYPES types: the end, the most frequent words, and ENDINGS groups of the other words by their last bytes.
 # Each of these other words then moves to the class that its own neighbours make most likely, ROUNDS times.
 TYPES, ENDINGS = 2048, 512
-FREQUENT = 1 << 17  # words whose counts and classes every task holds; those of the others are joined
+FREQUENT = 1 << 19  # at most so many words have counts and classes that every task holds, 24 bytes each; those of the others are joined
 SWEEPS, ROUNDS = 6, 4
 PARTS = 8
 END = np.uint64(0)  # the token that ends a text
@@ -268,23 +268,32 @@ def log_shares(table: np.ndarray) -> np.ndarray:
     return np.log10((table + 0.5) / (table + 0.5).sum(axis=1, keepdims=True))
 
 
+def most_frequent(counts: DataFrame, words: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``words`` of them.
+
+    They are cut off between steps of ``n`` by a factor of 2 ** (1 / 16). A few
+    hundred sums settle where, so no task sorts or holds the vocabulary.
+    """
+    step = F.floor(16 * F.log2("n"))
+    sizes = counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect()
+    beyond = int(np.searchsorted(np.cumsum([row.words for row in sizes]), words, "right"))
+    return counts.filter(step > sizes[beyond].step) if beyond < len(sizes) else counts
+
+
 def train(texts: DataFrame) -> tuple[DataFrame, ClassModel, int, int]:
     """``word, n, class`` of words without a type, the model, and how many tokens and distinct tokens ``text`` has.
 
     Every text counts in full, and every word has a class learned from its
-    neighbours. The driver gets the FREQUENT most frequent words and at most
+    neighbours. The driver gets up to FREQUENT of the most frequent words and at most
     TYPES x TYPES counts of neighbouring types, however large the corpus.
     """
     spark = in_small_batches(texts).sparkSession
     counts = stored(texts.select("text").mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    # The end has type 0, and the most frequent words follow.
+    top = counts.orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(TYPES - ENDINGS).toPandas()
     hashes, numbers = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    types = np.where(hashes == END, 0, -1)
-    named = np.flatnonzero(hashes != END)[:TYPES - ENDINGS - 1]
-    types[named] = 1 + np.arange(len(named))
-    typed = np.flatnonzero(types >= 0)
-    typed = typed[np.argsort(hashes[typed])]
+    types, typed = np.arange(len(top)), np.argsort(hashes)
     held = spark.sparkContext.broadcast(Lexicon(hashes[typed], numbers[typed], types[typed]))
     found = stored(texts.select("text").mapInArrow(type_pairs(held), "pair long, n long").groupBy("pair").agg(
         F.sum("n").alias("n")), "pairs")
@@ -308,7 +317,7 @@ def train(texts: DataFrame) -> tuple[DataFrame, ClassModel, int, int]:
         table.reshape(-1)[moved[:, 0]] += moved[:, 1]
     shares = log_shares(table)
     known = stored(contexts.mapInArrow(likeliest_classes(shares, np.log10(table.sum(axis=0) + 1)), "word long, n long, class long"), "classes")
-    others = known.orderBy(F.desc("n"), "word").limit(len(top) - len(typed)).toPandas()
+    others = most_frequent(known, FREQUENT).toPandas()
     words_ = np.append(hashes[typed], others["word"].to_numpy(np.int64).view(np.uint64))
     order = np.argsort(words_)
     lexicon = Lexicon(words_[order], np.append(numbers[typed], others["n"].to_numpy(np.int64))[order],
