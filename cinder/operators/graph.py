@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinder.operators.relational import top_k
+from cinder.operators.relational import top_k, with_running_offset
 from cinder.session import materialize
 
 
@@ -276,26 +276,29 @@ def three_cycles(edges: DataFrame) -> DataFrame:
 def triangle_counts(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, triangles``: triangles through each vertex of the undirected simple graph.
 
-    Direction, repeats and self-loops are ignored. Each edge is oriented from
-    lower to higher rank (distinct degree, then id), so a vertex pairs at most
-    about sqrt(2m) out-neighbours and every triangle is found exactly once.
+    Direction, repeats and self-loops are ignored. Vertices are numbered by
+    rank (distinct degree, then id) and each keeps the list of its neighbours
+    ranked above it, at most about sqrt(2m). An edge x-y meets the list of y
+    with the rest of x's list: what both hold closes a triangle, found exactly
+    once. So lists of numbers are shuffled, not a row for each pair of neighbours.
     Every vertex is returned, 0 when it is in no triangle.
     """
     pairs = materialize(_undirected_pairs(collapse_edges(edges)))
-    ranks = _ranked(pairs).select(F.col("id").alias("_rid"), F.struct("deg", "id").alias("_rank"))
-    ranked = (pairs.join(ranks.withColumnRenamed("_rank", "_ru"), F.col("u") == F.col("_rid")).drop("_rid")
-              .join(ranks.withColumnRenamed("_rank", "_rv"), F.col("v") == F.col("_rid")).drop("_rid"))
-    oriented = materialize(ranked.select(
-        F.when(F.col("_ru") < F.col("_rv"), F.col("u")).otherwise(F.col("v")).alias("lo"),
-        F.when(F.col("_ru") < F.col("_rv"), F.col("v")).otherwise(F.col("u")).alias("hi"),
-        F.greatest("_ru", "_rv").alias("_rhi")))
-    first = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("y"), F.col("_rhi").alias("_ry"))
-    second = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("z"), F.col("_rhi").alias("_rz"))
-    wedges = first.join(second, "x").filter(F.col("_ry") < F.col("_rz"))
-    closing = oriented.select(F.col("lo").alias("y"), F.col("hi").alias("z"))
-    triangles = wedges.join(closing, ["y", "z"]).select("x", "y", "z")
-    per_vertex = (triangles.select(F.explode(F.array("x", "y", "z")).alias("id"))
-                  .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
+    places = materialize(with_running_offset(_ranked(pairs), [F.col("deg"), F.col("id")], name="_place")
+                         .select("id", F.col("_place").cast("int").alias("_place")))
+    first = places.select(F.col("id").alias("u"), F.col("_place").alias("_pu"))
+    second = places.select(F.col("id").alias("v"), F.col("_place").alias("_pv"))
+    oriented = pairs.join(first, "u").join(second, "v").select(F.least("_pu", "_pv").alias("x"), F.greatest("_pu", "_pv").alias("y"))
+    above = materialize(oriented.groupBy("x").agg(F.sort_array(F.collect_list("y")).alias("_above")))
+    legs = above.select("x", "_above", F.posexplode("_above").alias("_i", "y")).filter(F.col("_i") + 1 < F.size("_above"))
+    legs = legs.select("x", "y", F.slice("_above", F.col("_i") + 2, F.size("_above")).alias("_rest"))
+    closed = (legs.join(above.select(F.col("x").alias("y"), F.col("_above").alias("_next")), "y")
+              .select("x", "y", F.array_intersect("_rest", "_next").alias("_z")).filter(F.size("_z") > 0))
+    found = F.size("_z").cast("long").alias("n")
+    corners = F.concat(F.array(F.struct(F.col("x").alias("_place"), found), F.struct(F.col("y").alias("_place"), found)),
+                       F.transform("_z", lambda z: F.struct(z.alias("_place"), F.lit(1).cast("long").alias("n"))))
+    per_vertex = (closed.select(F.explode(corners).alias("_c")).groupBy("_c._place").agg(F.sum("_c.n").alias("triangles"))
+                  .join(places, "_place").select("id", "triangles"))
     return (vertex_ids.select("id").join(per_vertex, "id", "left")
             .select("id", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")))
 

@@ -19,6 +19,9 @@ from cinder.session import materialize
 # Levels of a search that are kept apart before they are written as one table.
 MERGED = 8
 
+# Rows of a vertex table that is still sent whole to every task.
+SMALL_TABLE = 250_000
+
 
 def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and return it with aggregate ``metrics`` read from the checkpoint.
@@ -40,6 +43,11 @@ def spread(df: DataFrame) -> DataFrame:
     return materialize(df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def beside_edges(vertices: DataFrame, rows: int) -> DataFrame:
+    """``vertices``, sent whole to every task when it has few ``rows``, so that a join with it does not shuffle the edges."""
+    return F.broadcast(vertices) if rows <= SMALL_TABLE else vertices
+
+
 def adjacency(edges: DataFrame, reverse: bool = False) -> DataFrame:
     """Distinct directed neighbour pairs ``src, dst`` (reversed when asked)."""
     pairs = edges.select("src", "dst")
@@ -59,13 +67,13 @@ def bfs_hops(adj: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> D
     # Each level is a checkpoint of its own. Once there are MERGED of them they
     # become one, so a long search neither rewrites all pairs in each round nor
     # reads ever more tables.
-    frontier = materialize(seeds.select("origin", "id", F.lit(0).cast("int").alias("hops")).distinct())
+    frontier, seen = materialize_observed(seeds.select("origin", "id", F.lit(0).cast("int").alias("hops")).distinct(), n=F.count(F.lit(1)))
     levels = [frontier]
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
         visited = _union(levels)
-        step = (frontier.join(adj, frontier["id"] == adj["src"])
+        step = (beside_edges(frontier, seen["n"]).join(adj, frontier["id"] == adj["src"])
                 .select("origin", F.col("dst").alias("id")).distinct()
                 .join(visited, ["origin", "id"], "left_anti"))
         frontier, seen = materialize_observed(step.withColumn("hops", F.lit(level).cast("int")), n=F.count(F.lit(1)))
@@ -149,31 +157,32 @@ def shortest_paths(edges: DataFrame, start: str, goals: DataFrame, max_hops: int
         return materialize_observed(level, n=F.count(F.lit(1)), goals=F.sum(F.col("_goal").cast("int")))
 
     first, counts = marked(spark.createDataFrame([(start,)], "id string"))
-    levels = [first]
+    levels, sizes = [first], [counts["n"]]
     depth = 0
     while not counts["goals"]:
         if depth >= max_hops:
             return spark.createDataFrame([], empty)
         depth += 1
         seen = _union([lv.select("id") for lv in levels])
-        nxt = (levels[-1].join(adj, levels[-1]["id"] == adj["src"]).select(F.col("dst").alias("id"))
+        nxt = (beside_edges(levels[-1], sizes[-1]).join(adj, levels[-1]["id"] == adj["src"]).select(F.col("dst").alias("id"))
                .distinct().join(seen, "id", "left_anti"))
         nxt, counts = marked(nxt)
         if not counts["n"]:
             return spark.createDataFrame([], empty)
         levels.append(nxt)
+        sizes.append(counts["n"])
     found = levels[-1].filter("_goal").select("id")
     levels = [lv.select("id") for lv in levels]
     # Backward sweep: useful[k] = vertices of level k with an edge into useful[k + 1].
     useful = [None] * (depth + 1)
     useful[depth] = materialize(found)
     for k in range(depth - 1, -1, -1):
-        into = adj.join(useful[k + 1], adj["dst"] == useful[k + 1]["id"], "left_semi").select(
+        into = adj.join(beside_edges(useful[k + 1], sizes[k + 1]), adj["dst"] == useful[k + 1]["id"], "left_semi").select(
             F.col("src").alias("id"))
         useful[k] = materialize(levels[k].join(into, "id", "left_semi"))
     paths = useful[0].select(F.array("id").alias("path"), F.col("id").alias("last"))
     for k in range(depth):
-        steps = (adj.join(useful[k + 1], adj["dst"] == useful[k + 1]["id"], "left_semi"))
+        steps = adj.join(beside_edges(useful[k + 1], sizes[k + 1]), adj["dst"] == useful[k + 1]["id"], "left_semi")
         paths = (paths.join(steps, paths["last"] == steps["src"])
                  .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("last")))
         paths = materialize(paths)
@@ -205,7 +214,7 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol:
     while (max_iter is None or rounds < max_iter) and seen["senders"]:
         rounds += 1
         senders = state.filter(F.col("delta") > tol)
-        received = (senders.join(shares, senders["id"] == shares["src"])
+        received = (beside_edges(senders, seen["senders"]).join(shares, senders["id"] == shares["src"])
                     .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("delta") * F.col("share")).alias("_in")))
         new_delta = F.coalesce(F.col("_in") * F.lit(damping), F.lit(0.0))
         state, seen = materialize_observed(state.join(received, "id", "left").select(
@@ -227,9 +236,9 @@ def label_propagation(vertex_ids: DataFrame, edges: DataFrame, rounds: int = 5)
     its label. Votes are summed with partial aggregates per (vertex, label).
     """
     c = spread(collapse_edges(edges))
-    labels = materialize(vertex_ids.select("id", F.col("id").alias("label")))
+    labels, seen = materialize_observed(vertex_ids.select("id", F.col("id").alias("label")), n=F.count(F.lit(1)))
     for _ in range(rounds):
-        src_label = labels.select(F.col("id").alias("_v"), F.col("label").alias("_l"))
+        src_label = beside_edges(labels.select(F.col("id").alias("_v"), F.col("label").alias("_l")), seen["n"])
         to_dst = c.join(src_label, c["src"] == src_label["_v"]).select(
             F.col("dst").alias("vertex"), F.col("_l").alias("cand"), "n")
         to_src = c.join(src_label, c["dst"] == src_label["_v"]).select(

@@ -324,8 +324,8 @@ def analyse_station_graph(spark: SparkSession, stations_csv: str, trips_csv: str
     from cinder.sources.csv import write_csv
 
     stations, trips = read_exports(spark, stations_csv, trips_csv)
-    # Parsed once: the saved folders and every algorithm read the same rows.
-    graph = export_graph(spark, materialize(stations), materialize(trips))
+    # Trips are parsed twice, for the saved edges and for the merged ones, which takes less disk than a copy of them all.
+    graph = export_graph(spark, materialize(stations), trips)
     write_csv(graph.vertices, f"{output}/vertices")
     write_csv(graph.edges, f"{output}/edges")
     ids = materialize(graph.vertices.select("id"))

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinder.operators import graph as G
 from cinder.operators import iterative as I
@@ -217,3 +218,33 @@ def test_graph_methods_match_operators(spark):
     assert [r.path for r in g.bfs("1", goals).collect()] == [["1", "2", "3", "4", "5"]]
     assert abs(sum(r.rank for r in g.page_rank().collect()) - len(SMALL_VERTICES)) < 1e-9
     assert {r.id: r.out_degree for r in g.out_degrees().collect()}["1"] == 3
+
+
+def test_station_analysis_stores_no_copy_of_all_trips(spark, tmp_path, monkeypatch):
+    from cinder import session
+    from cinder.plans import stations
+
+    # Made-up stations and trips: a triangle, and one station apart from it.
+    names = ["A", "B", "C", "D"]
+    places = [(str(i), name, "1.0", "2.0", "20", "North", "1/1/2020") for i, name in enumerate(names)]
+    routes = [("A", "B"), ("B", "C"), ("C", "A"), ("A", "B")]
+    rides = [(str(i), "60", "", a, "1", "", b, "2", "7", "", "", "") for i, (a, b) in enumerate(routes)]
+    spark.createDataFrame(places, stations.STATION_COLUMNS).write.option("header", "true").csv(str(tmp_path / "stations"))
+    spark.createDataFrame(rides, stations.TRIP_COLUMNS).write.option("header", "true").csv(str(tmp_path / "trips"))
+    stored, store = [], session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df: stored.append(df.columns) or store(df))
+    result = stations.analyse_station_graph(spark, str(tmp_path / "stations"), str(tmp_path / "trips"), str(tmp_path / "out"))
+    assert {r.id: r.triangles for r in result.collect()} == {"A": 1, "B": 1, "C": 1, "D": 0}
+    assert stored and not any("trip_id" in columns for columns in stored)
+
+
+def test_few_vertices_meet_the_edges_without_a_shuffle(spark):
+    from cinder.operators.iterative import SMALL_TABLE, beside_edges
+
+    edges, vertices = spark.range(10).withColumnRenamed("id", "src"), spark.range(5)
+
+    def hinted(rows):
+        plan = edges.join(beside_edges(vertices, rows), F.col("id") == F.col("src"))._jdf.queryExecution().optimizedPlan().toString()
+        return "broadcast" in plan
+
+    assert hinted(SMALL_TABLE) and not hinted(SMALL_TABLE + 1)
